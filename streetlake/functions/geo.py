@@ -47,4 +47,6 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
     dp = p2 - p1
     dl = F.radians(lon2) - F.radians(lon1)
     h = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    return F.lit(2.0 * radius_km) * F.asin(F.sqrt(F.least(F.lit(1.0), h)))
+    # Clamp rounding overshoot above 1; NULL inputs stay NULL (least() would skip them).
+    clamped = F.when(h > 1.0, F.lit(1.0)).otherwise(h)
+    return F.lit(2.0 * radius_km) * F.asin(F.sqrt(clamped))

@@ -165,3 +165,37 @@ def group(rows, key):
 def mean(xs):
     xs = [x for x in xs if x is not None]
     return sum(xs) / len(xs) if xs else None
+
+
+def _sort_key(row):
+    out = []
+    for v in row:
+        if v is None:
+            out.append((0, ""))
+        elif isinstance(v, float):
+            out.append((1, "nan" if math.isnan(v) else f"{v:.6g}"))
+        else:
+            out.append((2, repr(norm(v))))
+    return out
+
+
+def _close(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return norm(a) == norm(b)
+
+
+def assert_same_rows(got, want, cols):
+    """Multisets of rows are equal, floats compared with a relative tolerance of 1e-9."""
+    g = sorted((tuple(r[c] for c in cols) for r in got), key=_sort_key)
+    w = sorted((tuple(r[c] for c in cols) for r in want), key=_sort_key)
+    assert len(g) == len(w), f"{len(g)} rows, expected {len(w)}"
+    for a, b in zip(g, w):
+        assert all(_close(x, y) for x, y in zip(a, b)), f"{a} != {b}"
+
+
+def assert_frame(df, want, cols=None):
+    cols = cols or df.columns
+    assert_same_rows([r.asDict() for r in df.select(*cols).collect()], want, cols)

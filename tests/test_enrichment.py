@@ -59,7 +59,7 @@ def test_join_exact_time(spark, folder):
                  weatherCondition=b["weatherCondition"])
             for a in v if a["timestamp"] for b in wi.get(a["timestamp"], [])]
     df = E.join_exact_time(spark, tables(folder))
-    assert model.spark_bag(df) == model.bag(want, df.columns)
+    model.assert_frame(df, want)
 
 
 def _in_window(a, b):
@@ -143,7 +143,7 @@ def test_weather_at_incidents(spark, folder):
                          report_time=a["timestamp"], weather_timestamp=b and b["timestamp"],
                          **{p: b and b[p] for p in payload}))
     df = E.weather_at_incidents(spark, tables(folder))
-    assert model.spark_bag(df) == model.bag(want, df.columns)
+    model.assert_frame(df, want)
 
 
 def test_latest_enriched_row(spark):
@@ -165,7 +165,7 @@ def test_unmatched_and_alignment(spark, folder):
             want.append(dict(partition=a["partition"], offset=a["offset"], deviceId=a["deviceId"],
                              timestamp=a["timestamp"], has_weather=hw, has_emergency=he))
     df = E.unmatched_vehicle_readings(spark, tables(folder))
-    assert model.spark_bag(df) == model.bag(want, df.columns)
+    model.assert_frame(df, want)
 
     d = tables(folder)
     per = {n: model.decoded(d, n, coordinates=False) for n in model.FEED_NAMES}
@@ -179,4 +179,4 @@ def test_unmatched_and_alignment(spark, folder):
                              and (dev, x["timestamp"]) in wk and (dev, x["timestamp"]) in ek)
         want.append(dict(deviceId=dev, **row))
     df = E.feed_alignment_by_device(spark, d)
-    assert model.spark_bag(df) == model.bag(want, df.columns)
+    model.assert_frame(df, want)
