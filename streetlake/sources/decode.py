@@ -32,7 +32,7 @@ def parse_schema(feed: Feed) -> T.StructType:
 def event_struct(value: Column, feed: Feed) -> Column:
     """The decoded event as a struct column (all fields NULL when not a JSON object)."""
     text = utf8_text(value)
-    return F.when(looks_like_object(text), F.from_json(text, parse_schema(feed), JSON_OPTIONS))
+    return F.from_json(F.when(looks_like_object(text), text), parse_schema(feed), JSON_OPTIONS)
 
 
 def decode(records: DataFrame, feed: Feed, *, keep=("topic", "partition", "offset"),
@@ -43,26 +43,32 @@ def decode(records: DataFrame, feed: Feed, *, keep=("topic", "partition", "offse
     renamed ``record_time`` so it cannot be confused with event time. With
     ``coordinates`` the location text is replaced by ``latitude`` and
     ``longitude`` at the end; ``location=True`` also keeps the text.
+
+    The JSON is parsed once per record, by a generator (``inline``) over the
+    parsed struct: Catalyst cannot push a later filter on a decoded field (such
+    as the NOT NULL it infers from a join key) beneath a generator, so the
+    filter never re-evaluates the parser.
     """
     rename = {"timestamp": "record_time"}
-    kept = [F.col(c).alias(rename.get(c, c)) for c in keep]
-    e = "_event"
-    staged = records.select(*kept, event_struct(F.col("value"), feed).alias(e))
     cols = [rename.get(c, c) for c in keep]
+    text = records.select(*[F.col(c).alias(rename.get(c, c)) for c in keep],
+                          utf8_text(F.col("value")).alias("_text"))
+    guarded = F.when(looks_like_object(F.col("_text")), F.col("_text"))
+    parsed = text.select(*cols, F.inline(F.array(F.from_json(guarded, parse_schema(feed), JSON_OPTIONS))))
     out = []
     for name, dtype in feed.fields:
-        src = F.col(f"{e}.{name}")
+        src = F.col(name)
         if isinstance(dtype, T.TimestampType):
             out.append(strict_timestamp(src).alias(name))
         elif name == "location":
             if location or not coordinates:
                 out.append(src.alias(name))
         else:
-            out.append(src.alias(name))
+            out.append(src)
     if coordinates and feed.has_location:
-        loc = F.col(f"{e}.location")
+        loc = F.col("location")
         out += [latitude_of(loc).alias("latitude"), longitude_of(loc).alias("longitude")]
-    return staged.select(*cols, *out)
+    return parsed.select(*cols, *out)
 
 
 def stored_rows(records: DataFrame, feed: Feed) -> DataFrame:
