@@ -100,7 +100,7 @@ def join_within(left: DataFrame, right: DataFrame, *, lookback_us: int,
 def join_latest(left: DataFrame, right: DataFrame, *, keys: Sequence[str],
                 right_ts: str, order: Sequence[str], payload: Sequence[str],
                 left_ts: str = "timestamp", lookback_us: int | None = None,
-                bucket_us: int = 2 * MINUTE_US) -> DataFrame:
+                bucket_us: int | None = None) -> DataFrame:
     """For every left row, the right row with the same keys and the greatest time at or before it.
 
     ``right`` holds ``keys`` (same names as on the left), ``right_ts``, the
@@ -113,10 +113,13 @@ def join_latest(left: DataFrame, right: DataFrame, *, keys: Sequence[str],
     so the latest candidate inside a bucket comes from a running ``last``. The
     latest right row of all earlier buckets comes from a per-bucket maximum,
     carried forward over the (small) bucket table of each key, and joined back
-    on (keys, bucket). No group holds more than one bucket of one key, so a busy
-    device does not end up in a single task.
+    on (keys, bucket); with a lookback no longer than a bucket only the previous
+    bucket can matter, and its latest row is joined directly. No group holds
+    more than one bucket of one key, so a busy device does not end up in a
+    single task.
     """
     keys = list(keys)
+    bucket_us = bucket_us or (lookback_us if lookback_us else 2 * MINUTE_US)
     extra = [c for c in payload if c not in order and c != right_ts]
     ctx_fields = [right_ts, *order, *extra]
     width = F.lit(int(bucket_us))
@@ -139,13 +142,18 @@ def join_latest(left: DataFrame, right: DataFrame, *, keys: Sequence[str],
     in_bucket = (u.withColumn("_cand", F.last("_ctx", ignorenulls=True).over(w))
                  .where(F.col("_tag") == 1).drop("_ctx", "_tag"))
 
-    per_bucket = rr.groupBy(*keys, "_b").agg(F.max("_ctx").alias("_ctx")).withColumn("_tag", F.lit(1))
-    markers = lb.where(F.col("_b").isNotNull()).select(*keys, "_b").distinct().withColumn("_tag", F.lit(0))
-    w2 = (Window.partitionBy(*keys).orderBy("_b", "_tag")
-          .rowsBetween(Window.unboundedPreceding, -1))
-    carry = (markers.unionByName(per_bucket, allowMissingColumns=True)
-             .withColumn("_prev", F.last("_ctx", ignorenulls=True).over(w2))
-             .where(F.col("_tag") == 0).select(*keys, "_b", "_prev"))
+    per_bucket = rr.groupBy(*keys, "_b").agg(F.max("_ctx").alias("_ctx"))
+    if lookback_us is not None and lookback_us <= bucket_us:
+        # Only the bucket just before can hold a match: shift each bucket's latest row by one.
+        carry = per_bucket.select(*keys, (F.col("_b") + 1).alias("_b"), F.col("_ctx").alias("_prev"))
+    else:
+        markers = (lb.where(F.col("_b").isNotNull()).select(*keys, "_b").distinct()
+                   .withColumn("_tag", F.lit(0)))
+        w2 = (Window.partitionBy(*keys).orderBy("_b", "_tag")
+              .rowsBetween(Window.unboundedPreceding, -1))
+        carry = (markers.unionByName(per_bucket.withColumn("_tag", F.lit(1)), allowMissingColumns=True)
+                 .withColumn("_prev", F.last("_ctx", ignorenulls=True).over(w2))
+                 .where(F.col("_tag") == 0).select(*keys, "_b", "_prev"))
 
     joined = in_bucket.join(carry, [*keys, "_b"], "left")
     best = F.greatest(F.col("_cand"), F.col("_prev"))

@@ -56,10 +56,8 @@ def speed_anomalies(vehicle: DataFrame, gps: DataFrame, *, iqr_factor: float = 3
     q = F.percentile_approx("speed", [0.25, 0.5, 0.75], 10000)
     device = v.groupBy("deviceId").agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
         "deviceId", "n", F.col("_q")[0].alias("d_q1"), F.col("_q")[1].alias("d_med"), F.col("_q")[2].alias("d_q3"))
-    fleet = v.agg(q.alias("_q"))
-    f_q1 = fleet.select(F.col("_q")[0]).scalar()
-    f_med = fleet.select(F.col("_q")[1]).scalar()
-    f_q3 = fleet.select(F.col("_q")[2]).scalar()
+    fleet = v.agg(q.alias("_q")).scalar()
+    f_q1, f_med, f_q3 = fleet[0], fleet[1], fleet[2]
     g = gps.where(F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull()).groupBy(
         F.col("deviceId").alias("g_dev"), F.col("timestamp").alias("g_ts")).agg(F.avg("speed").alias("gps_speed"))
     j = (v.join(device, "deviceId", "left")

@@ -192,25 +192,24 @@ def unmatched_vehicle_readings(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def feed_alignment_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per device: events in each feed, and vehicle readings matched on device and instant."""
+    """Per device: events in each feed, and vehicle readings matched on device and instant.
+
+    One pass per feed: rows are counted per (device, event time) and feed, which
+    also tells whether a vehicle instant has weather and emergency events; the
+    device totals are sums over those counts.
+    """
     names = ["vehicle", "gps", "traffic", "weather", "emergency"]
-    parts = []
+    u = None
     for n in names:
-        d = rows(spark, tables_dir, n, keep=(), coordinates=False).select("deviceId", "timestamp")
-        parts.append(d.where(F.col("deviceId").isNotNull()).select(
-            "deviceId", "timestamp", F.lit(n).alias("_feed")))
-    ctx = (parts[3].unionByName(parts[4]).where(F.col("timestamp").isNotNull())
-           .groupBy("deviceId", "timestamp")
-           .agg(F.max(F.col("_feed") == "weather").alias("_hw"),
-                F.max(F.col("_feed") == "emergency").alias("_he")))
-    vehicle = (parts[0].join(ctx, ["deviceId", "timestamp"], "left")
-               .select("deviceId", "_feed", (F.col("_hw") & F.col("_he")).alias("_aligned")))
-    allrows = vehicle.unionByName(
-        parts[1].unionByName(parts[2]).unionByName(parts[3]).unionByName(parts[4])
-        .select("deviceId", "_feed", F.lit(None).cast("boolean").alias("_aligned")))
-    counts = [F.count(F.when(F.col("_feed") == n, 1)).alias(n) for n in names]
-    return allrows.groupBy("deviceId").agg(
-        *counts, F.count(F.when(F.col("_aligned"), 1)).alias("aligned"))
+        d = rows(spark, tables_dir, n, keep=(), coordinates=False).where(F.col("deviceId").isNotNull())
+        d = d.select("deviceId", "timestamp", F.lit(n).alias("_feed"))
+        u = d if u is None else u.unionByName(d)
+    per_instant = u.groupBy("deviceId", "timestamp").agg(
+        *[F.count(F.when(F.col("_feed") == n, 1)).alias(n) for n in names])
+    aligned = F.when(F.col("timestamp").isNotNull() & (F.col("weather") > 0) & (F.col("emergency") > 0),
+                     F.col("vehicle")).otherwise(0)
+    return per_instant.groupBy("deviceId").agg(
+        *[F.sum(n).cast("bigint").alias(n) for n in names], F.sum(aligned).cast("bigint").alias("aligned"))
 
 
 def camera_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:

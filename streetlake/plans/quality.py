@@ -140,22 +140,41 @@ def schema_drift_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _union([drift_keys(records(spark, tables_dir, f.name), f) for f in FEEDS])
 
 
-def late_records(spark: SparkSession, tables_dir: str, delay_us: int = TWO_MINUTES_US) -> DataFrame:
-    """Records whose event time trails the newest event time seen before them by the delay or more.
+def _late_condition(delay_us: int):
+    return (F.col("event_time").isNotNull() & F.col("max_seen").isNotNull() &
+            (F.col("event_time") <= F.col("max_seen") - F.expr(f"INTERVAL {int(delay_us)} MICROSECONDS")))
+
+
+def with_max_seen(decoded: DataFrame) -> DataFrame:
+    """Adds ``max_seen`` per record: the newest event time of its topic received before it.
 
     Order is the broker's: record time, then partition, then offset, per topic.
+    ``decoded`` needs topic, partition, offset, record_time and event_time.
     """
-    parts = [rows(spark, tables_dir, f.name, keep=("topic", "partition", "offset", "timestamp"),
-                  coordinates=False).select("topic", "partition", "offset", "record_time",
-                                            "deviceId", F.col("timestamp").alias("event_time"))
-             for f in FEEDS]
-    r = prior_max(_union(parts), ["topic"], ["record_time", "partition", "offset"], "event_time",
-                  bucket_on="record_time")
-    late = r.where(F.col("event_time").isNotNull() & F.col("max_seen").isNotNull() &
-                   (F.col("event_time") <= F.col("max_seen") -
-                    F.expr(f"INTERVAL {int(delay_us)} MICROSECONDS")))
-    return late.select("topic", "partition", "offset", "deviceId", "event_time", "max_seen",
-                       seconds_between(F.col("max_seen"), F.col("event_time")).alias("lag_seconds"))
+    return prior_max(decoded, ["topic"], ["record_time", "partition", "offset"], "event_time",
+                     bucket_on="record_time")
+
+
+def _decoded_all(spark: SparkSession, tables_dir: str, keep, extra=None) -> DataFrame:
+    parts = []
+    for f in FEEDS:
+        recs = records(spark, tables_dir, f.name)
+        if extra:
+            recs = extra(recs)
+        d = decode(recs, f, keep=keep, coordinates=f.has_location)
+        bad_loc = ((F.col("latitude").isNull() | F.col("longitude").isNull()) if f.has_location
+                   else F.lit(None).cast("boolean"))
+        parts.append(d.select(*[("record_time" if c == "timestamp" else c) for c in keep], "deviceId",
+                              F.col("timestamp").alias("event_time"), bad_loc.alias("_bad_loc")))
+    return _union(parts)
+
+
+def late_records(spark: SparkSession, tables_dir: str, delay_us: int = TWO_MINUTES_US) -> DataFrame:
+    """Records whose event time trails the newest event time seen before them by the delay or more."""
+    r = with_max_seen(_decoded_all(spark, tables_dir, ("topic", "partition", "offset", "timestamp")))
+    return r.where(_late_condition(delay_us)).select(
+        "topic", "partition", "offset", "deviceId", "event_time", "max_seen",
+        seconds_between(F.col("max_seen"), F.col("event_time")).alias("lag_seconds"))
 
 
 def late_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -163,33 +182,27 @@ def late_record_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_records(spark, tables_dir)
 
 
-def feed_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feed_quality_summary(spark: SparkSession, tables_dir: str, delay_us: int = TWO_MINUTES_US) -> DataFrame:
     """Per topic: volumes, copies, unreadable values, missing fields, devices, time range, late records."""
     configure(spark)
-    parts = []
-    for f in FEEDS:
-        recs = records(spark, tables_dir, f.name)
-        text = utf8_text(F.col("value"))
-        d = decode(recs.withColumn("_unreadable", F.col("value").isNull() | ~is_json_object(text)),
-                   f, keep=("topic", "key", "_unreadable"))
-        bad_loc = ((F.col("latitude").isNull() | F.col("longitude").isNull()) if f.has_location
-                   else F.lit(None).cast("boolean"))
-        parts.append(d.select("topic", "key", "_unreadable", "deviceId", "timestamp",
-                              bad_loc.alias("_bad_loc")))
-    u = _union(parts)
+
+    def flag(recs):
+        return recs.withColumn("_unreadable", F.col("value").isNull() | ~is_json_object(utf8_text(F.col("value"))))
+
+    u = with_max_seen(_decoded_all(spark, tables_dir,
+                                   ("topic", "partition", "offset", "timestamp", "key", "_unreadable"), flag))
     g = u.groupBy("topic").agg(
         F.count(F.lit(1)).alias("records"), F.countDistinct("key").alias("distinct_keys"),
         F.count(F.when(F.col("_unreadable"), 1)).alias("unreadable"),
-        F.count(F.when(F.col("timestamp").isNull(), 1)).alias("null_event_time"),
+        F.count(F.when(F.col("event_time").isNull(), 1)).alias("null_event_time"),
         F.count(F.when(F.col("deviceId").isNull(), 1)).alias("null_device"),
         F.when(F.count("_bad_loc") > 0, F.count(F.when(F.col("_bad_loc"), 1))).alias("bad_location"),
+        F.count(F.when(_late_condition(delay_us), 1)).alias("late"),
         F.countDistinct("deviceId").alias("devices"),
-        F.min("timestamp").alias("first_event_time"), F.max("timestamp").alias("last_event_time"))
-    late = late_records(spark, tables_dir).groupBy("topic").agg(F.count(F.lit(1)).alias("late"))
-    return g.join(late, "topic", "left").select(
+        F.min("event_time").alias("first_event_time"), F.max("event_time").alias("last_event_time"))
+    return g.select(
         "topic", "records", "distinct_keys", (F.col("records") - F.col("distinct_keys")).alias("duplicate_records"),
-        "unreadable", "null_event_time", "null_device", "bad_location",
-        F.coalesce(F.col("late"), F.lit(0)).cast("bigint").alias("late"), "devices",
+        "unreadable", "null_event_time", "null_device", "bad_location", "late", "devices",
         "first_event_time", "last_event_time")
 
 
