@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -37,27 +36,25 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, landed datasets and lineage cuts go there, so that a
-    lost executor or a restarted driver finds them again. On a local master with
-    the setting unset (tests, a laptop) a fresh folder is created and recorded in
-    the session; on a cluster the setting is required.
+    lost executor or a restarted driver finds them again. A checkpoint folder
+    set on the context (``setCheckpointDir``) is used the same way. On a local
+    master with neither set (tests, a laptop) a fresh folder is created and set
+    on the context; on a cluster the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-        except Exception:
-            root = None
     if root:
         return root.rstrip("/")
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; streaming jobs need a shared folder for "
             "their checkpoints and datasets"
         )
-    root = tempfile.mkdtemp(prefix="streetlake-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="streetlake-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:

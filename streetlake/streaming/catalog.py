@@ -14,9 +14,17 @@ LAKE_DATASETS = tuple(f.dataset for f in FEEDS) + (ENRICHED_DATASET,)
 
 def register_dataset(spark: SparkSession, lake: Lake, name: str, *, table: str | None = None,
                      partitioned: bool = False) -> str:
-    """(Re)define catalog table ``table`` over ``data/<name>``; the data itself is untouched."""
+    """(Re)define catalog table ``table`` over ``data/<name>``; the data itself is untouched.
+
+    Only a table defined over external files is replaced; a managed table of the
+    same name is left alone and reported, since dropping it would delete its data.
+    """
     table = table or name
-    spark.sql(f"DROP TABLE IF EXISTS `{table}`")
+    if spark.catalog.tableExists(table):
+        existing = spark.catalog.getTable(table)
+        if (existing.tableType or "").upper() != "EXTERNAL":
+            raise ValueError(f"table {table!r} exists and is {existing.tableType}, not an external lake table")
+        spark.sql(f"DROP TABLE `{table}`")
     spark.catalog.createTable(table, path=lake.data(name), source="parquet")
     if partitioned:
         spark.catalog.recoverPartitions(table)
