@@ -107,3 +107,41 @@ def prior_max(rows: DataFrame, group: Sequence[str], order: Sequence[str], value
     return (inner.join(carry, [*group, "_b"], "left")
             .withColumn("max_seen", F.greatest("_in", "_before"))
             .drop("_b", "_in", "_before"))
+
+
+def runs_where(rows: DataFrame, keys: Sequence[str], order: Sequence[str], flag: str, ts: str,
+               bucket_us: int = 600_000_000) -> DataFrame:
+    """Numbers the runs of consecutive rows (per key, in ``order``) where ``flag`` is true.
+
+    Returns the flagged rows with ``run_id``: equal within a run, increasing
+    along the key's order. A run starts at a flagged row whose predecessor is
+    not flagged (or that has none). Predecessors inside a bucket come from a
+    window over (key, bucket); the predecessor of a bucket's first row is the
+    last row of the key's previous non-empty bucket, taken from the small table
+    of per-bucket first and last rows. Run numbers are the key's count of run
+    starts so far: a prefix sum over bucket totals plus a running count inside
+    the bucket.
+    """
+    keys = list(keys)
+    b = rows.withColumn("_b", _bucket(F.col(ts), bucket_us))
+    w = Window.partitionBy(*keys, "_b").orderBy(*order)
+    marked = (b.withColumn("_prev", F.lag(flag).over(w))
+              .withColumn("_first", F.col("_prev").isNull() & (F.row_number().over(w) == 1)))
+    pos = F.struct(*[F.col(c) for c in order], F.col(flag).alias("_flag"))
+    per_bucket = marked.groupBy(*keys, "_b").agg(
+        F.min(pos)["_flag"].alias("_first_flag"), F.max(pos)["_flag"].alias("_last_flag"),
+        F.count(F.when(F.col(flag) & ~F.col("_first") & ~F.col("_prev"), 1)).alias("_inner_starts"))
+    wb = Window.partitionBy(*keys).orderBy("_b")
+    per_bucket = (per_bucket
+                  .withColumn("_first_starts", F.col("_first_flag") & ~F.coalesce(F.lag("_last_flag").over(wb),
+                                                                                  F.lit(False)))
+                  .withColumn("_starts", F.col("_inner_starts") + F.col("_first_starts").cast("int"))
+                  .withColumn("_before", F.coalesce(F.sum("_starts").over(
+                      wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+                  .select(*keys, "_b", "_first_starts", "_before"))
+    j = marked.join(per_bucket, [*keys, "_b"])
+    start = F.when(F.col("_first"), F.col("_first_starts")).otherwise(
+        F.col(flag) & ~F.coalesce(F.col("_prev"), F.lit(False)))
+    running = F.sum(start.cast("int")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    out = j.withColumn("run_id", F.col("_before") + running)
+    return out.where(F.col(flag)).drop("_b", "_prev", "_first", "_first_starts", "_before")

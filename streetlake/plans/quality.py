@@ -234,3 +234,21 @@ def coordinate_range_violations(spark: SparkSession, tables_dir: str) -> DataFra
                .when((F.col("latitude") == 0) & (F.col("longitude") == 0), "zero_point"))
     return (r.withColumn("problem", problem).where(F.col("problem").isNotNull())
             .select("topic", "partition", "offset", "deviceId", "latitude", "longitude", "problem"))
+
+
+def arrival_lag_profile(spark: SparkSession, tables_dir: str, delay_us: int = TWO_MINUTES_US) -> DataFrame:
+    """How long records take to reach the broker: record time minus event time, per feed and hour.
+
+    Approximate quantiles of the lag (merged before the shuffle), its maximum,
+    and how many records arrived at least the watermark delay after their
+    event time. Helps choose a watermark delay from data.
+    """
+    u = _decoded_all(spark, tables_dir, ("topic", "timestamp")).where(F.col("event_time").isNotNull())
+    lag = seconds_between(F.col("record_time"), F.col("event_time"))
+    q = F.percentile_approx(lag, [0.5, 0.9, 0.99], 10000)
+    g = u.groupBy("topic", F.date_trunc("hour", "event_time").alias("hour")).agg(
+        F.count(F.lit(1)).alias("records"), q.alias("_q"), F.max(lag).alias("max_lag_seconds"),
+        F.count(F.when(lag >= delay_us / 1_000_000, 1)).alias("over_delay"))
+    return g.select("topic", "hour", "records", F.col("_q")[0].alias("p50_lag_seconds"),
+                    F.col("_q")[1].alias("p90_lag_seconds"), F.col("_q")[2].alias("p99_lag_seconds"),
+                    "max_lag_seconds", "over_delay")

@@ -143,3 +143,26 @@ def test_locations(spark, folder):
     model.assert_frame(Q.split_location(spark, d), split)
     model.assert_frame(Q.format_location(spark, d), fmt)
     model.assert_frame(Q.coordinate_range_violations(spark, d), bad)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_arrival_lag_profile(spark, folder):
+    import math
+    d = tables(folder)
+    groups = {}
+    for n in model.FEED_NAMES:
+        for r in model.decoded(d, n, coordinates=False):
+            if r["timestamp"] is not None:
+                k = (r["topic"], r["timestamp"].replace(minute=0, second=0, microsecond=0))
+                groups.setdefault(k, []).append((r["record_time"] - r["timestamp"]) / dt.timedelta(seconds=1))
+    got = {(r.topic, r.hour): r for r in Q.arrival_lag_profile(spark, d).collect()}
+    assert set(got) == set(groups)
+    for k, lags in groups.items():
+        r, s = got[k], sorted(lags)
+        assert r.records == len(s) and math.isclose(r.max_lag_seconds, s[-1], abs_tol=1e-6)
+        assert r.over_delay == sum(1 for x in s if x >= 120)
+        n = len(s)
+        for q, val in ((0.5, r.p50_lag_seconds), (0.9, r.p90_lag_seconds), (0.99, r.p99_lag_seconds)):
+            target = math.ceil(q * n)
+            assert any(math.isclose(s[i - 1], val, abs_tol=1e-6) and abs(i - target) <= max(1, 0.01 * n)
+                       for i in range(1, n + 1))
