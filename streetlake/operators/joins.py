@@ -113,10 +113,10 @@ def join_latest(left: DataFrame, right: DataFrame, *, keys: Sequence[str],
     so the latest candidate inside a bucket comes from a running ``last``. The
     latest right row of all earlier buckets comes from a per-bucket maximum,
     carried forward over the (small) bucket table of each key, and joined back
-    on (keys, bucket); with a lookback no longer than a bucket only the previous
-    bucket can matter, and its latest row is joined directly. No group holds
-    more than one bucket of one key, so a busy device does not end up in a
-    single task.
+    on (keys, bucket). With a lookback no longer than a bucket only the previous
+    bucket can matter: right rows are copied into the next bucket too, and the
+    window alone finds the match, in one pass. No group holds more than two
+    buckets of one key, so a busy device does not end up in a single task.
     """
     keys = list(keys)
     bucket_us = bucket_us or (lookback_us if lookback_us else 2 * MINUTE_US)
@@ -134,6 +134,11 @@ def join_latest(left: DataFrame, right: DataFrame, *, keys: Sequence[str],
           .withColumn("_b", F.floor(F.col("_t") / width))
           .withColumn("_ctx", F.struct(*[F.col(c) for c in ctx_fields])))
 
+    bounded = lookback_us is not None and lookback_us <= bucket_us
+    if bounded:
+        # A match is at most one bucket back: copy each right row into its own bucket and
+        # the next, and a single window per (keys, bucket) sees every candidate.
+        rr = rr.withColumn("_b", F.explode(F.array(F.col("_b"), F.col("_b") + 1)))
     tagged_left = lb.withColumn("_tag", F.lit(1))
     tagged_right = rr.select(*keys, "_t", "_b", "_ctx", F.lit(0).alias("_tag"))
     u = tagged_left.unionByName(tagged_right, allowMissingColumns=True)
@@ -141,21 +146,18 @@ def join_latest(left: DataFrame, right: DataFrame, *, keys: Sequence[str],
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     in_bucket = (u.withColumn("_cand", F.last("_ctx", ignorenulls=True).over(w))
                  .where(F.col("_tag") == 1).drop("_ctx", "_tag"))
-
-    per_bucket = rr.groupBy(*keys, "_b").agg(F.max("_ctx").alias("_ctx"))
-    if lookback_us is not None and lookback_us <= bucket_us:
-        # Only the bucket just before can hold a match: shift each bucket's latest row by one.
-        carry = per_bucket.select(*keys, (F.col("_b") + 1).alias("_b"), F.col("_ctx").alias("_prev"))
+    if bounded:
+        joined = in_bucket.withColumn("_prev", F.lit(None).cast(in_bucket.schema["_cand"].dataType))
     else:
+        per_bucket = rr.groupBy(*keys, "_b").agg(F.max("_ctx").alias("_ctx")).withColumn("_tag", F.lit(1))
         markers = (lb.where(F.col("_b").isNotNull()).select(*keys, "_b").distinct()
                    .withColumn("_tag", F.lit(0)))
         w2 = (Window.partitionBy(*keys).orderBy("_b", "_tag")
               .rowsBetween(Window.unboundedPreceding, -1))
-        carry = (markers.unionByName(per_bucket.withColumn("_tag", F.lit(1)), allowMissingColumns=True)
+        carry = (markers.unionByName(per_bucket, allowMissingColumns=True)
                  .withColumn("_prev", F.last("_ctx", ignorenulls=True).over(w2))
                  .where(F.col("_tag") == 0).select(*keys, "_b", "_prev"))
-
-    joined = in_bucket.join(carry, [*keys, "_b"], "left")
+        joined = in_bucket.join(carry, [*keys, "_b"], "left")
     best = F.greatest(F.col("_cand"), F.col("_prev"))
     if lookback_us is not None:
         best = F.when(best[right_ts] >= F.col(left_ts) - F.expr(
