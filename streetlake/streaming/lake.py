@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 TWO_MINUTES = "2 minutes"
@@ -60,18 +61,24 @@ def land(df: DataFrame, lake: Lake, name: str, *, trigger: str | None = TWO_MINU
     return start_trigger(w, trigger).start()
 
 
-def await_all(spark: SparkSession, queries: list[StreamingQuery]) -> None:
-    """Wait until every query has stopped; on the first failure stop the rest and raise it."""
+def await_all(spark: SparkSession, queries: list[StreamingQuery], poll_seconds: int = 5) -> None:
+    """Wait until every query has stopped; on the first failure stop the rest and raise it.
+
+    Only these queries are judged: a failure another query of the session
+    reported earlier does not stop them.
+    """
     try:
-        while any(q.isActive for q in queries):
-            spark.streams.awaitAnyTermination(timeout=5)
+        while True:
             for q in queries:
-                if not q.isActive and q.exception() is not None:
+                if q.exception() is not None:
                     raise q.exception()
+            if not any(q.isActive for q in queries):
+                return
+            try:
+                spark.streams.awaitAnyTermination(timeout=poll_seconds)
+            except StreamingQueryException:
+                pass  # whichever query it was, its own state is checked above
             spark.streams.resetTerminated()
-        for q in queries:
-            if q.exception() is not None:
-                raise q.exception()
     except BaseException:
         for q in queries:
             if q.isActive:
