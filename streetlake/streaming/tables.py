@@ -1,13 +1,9 @@
 """Parquet tables written from ``foreachBatch``, safe under replay.
 
 ``foreachBatch`` is at-least-once: after a failure Spark runs the same batch id
-again. Both table kinds key what a batch writes by its id, so a replayed batch
-overwrites its own earlier output instead of adding to it.
-
-``BatchTable``: append-only rows in one folder per batch (``<column>=<id>``).
-``StateTable``: a keyed table rewritten as a new version per batch
-(``version=<id>``); a batch reads the newest version older than itself, merges
-its rows and writes its own version, so replays start from the same state.
+again. ``BatchTable`` keeps each batch's rows in a folder of its own
+(``<column>=<id>``), so a replayed batch overwrites its own earlier output
+instead of adding to it.
 """
 
 from __future__ import annotations
@@ -40,24 +36,3 @@ class BatchTable:
             return None
         df = df.withColumn(self.column, F.col(self.column).cast("bigint"))
         return df if before is None else df.where(F.col(self.column) < before)
-
-
-class StateTable:
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
-
-    def _version(self, spark: SparkSession, before: int | None) -> int | None:
-        df = _read(spark, self.path)
-        if df is None:
-            return None
-        if before is not None:
-            df = df.where(F.col("version") < before)
-        return df.agg(F.max("version")).first()[0]
-
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
-        """The newest version (older than ``before`` when given), or None if there is none."""
-        v = self._version(spark, before)
-        return None if v is None else spark.read.parquet(f"{self.path}/version={int(v)}")
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path}/version={int(batch_id)}")
