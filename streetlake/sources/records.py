@@ -30,8 +30,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_records(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
-    """Batch read of a feed's record table."""
-    return read_table(spark, tables_dir, feed.table).select(*RECORD_COLUMNS)
+    """Batch read of a feed's record table, with the fixed record schema (no inference)."""
+    return spark.read.schema(RECORD_SCHEMA).parquet(table_path(tables_dir, feed.table)).select(*RECORD_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -69,7 +69,7 @@ def _file_stream(spark: SparkSession, source: FileSource, feed: Feed) -> DataFra
     reader = spark.readStream.schema(RECORD_SCHEMA)
     if source.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(source.max_files_per_trigger))
-    files = spark.read.parquet(path).inputFiles()
+    files = spark.read.schema(RECORD_SCHEMA).parquet(path).inputFiles()
     single_file = len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rsplit("/", 1)[-1])
     if single_file:
         # A file stream watches a folder; a one-file table is watched through its parent.
