@@ -17,8 +17,9 @@ from streetlake.functions.geo import latitude_of, longitude_of
 from streetlake.functions.text import looks_like_object, strict_timestamp, utf8_text
 from streetlake.sources.feeds import Feed
 
-# Numbers must be JSON numbers: "NaN" or "Infinity" sent as text are not doubles.
-JSON_OPTIONS = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
+# Strict JSON: numbers must be JSON numbers ("NaN" or "Infinity" are not doubles) and
+# strings need double quotes; anything else the parser rejects.
+JSON_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
 
 
 def parse_schema(feed: Feed) -> T.StructType:

@@ -35,7 +35,8 @@ def _records(spark, values):
 
 def test_bad_values_give_all_null_rows(spark):
     # Made-up broken values: not JSON, an array, truncated, trailing text, invalid bytes.
-    values = ["not json", '[{"id":"a"}]', '{"id":"a"', '{"id":"a"} trailing', b'\xff{"id":"a"}', "", None]
+    values = ["not json", '[{"id":"a"}]', '{"id":"a"', '{"id":"a"} trailing', b'\xff{"id":"a"}', "", None,
+              "{'id':'a'}", '{"id":"a","speed":NaN}']
     out = decode(_records(spark, values), feed("vehicle"), keep=("offset",)).orderBy("offset").collect()
     assert len(out) == len(values)
     for r in out:
