@@ -18,11 +18,15 @@ from streetlake.functions.timecols import seconds_between
 from streetlake.operators.latest import first_per_key
 from streetlake.operators.sequences import prior_max
 from streetlake.plans.common import FEEDS, LOCATION_FEEDS, configure, records, rows
+from streetlake.plans.sqltext import sql_text
 from streetlake.sources.decode import decode, event_struct
 from streetlake.sources.feeds import Feed
 
 TWO_MINUTES_US = 2 * 60_000_000
 
+# Undeclared top-level keys in SQL over the record tables (see plans/sql).
+SCHEMA_DRIFT_KEYS_SQL = sql_text("schema_drift_keys")
+
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
