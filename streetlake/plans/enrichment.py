@@ -21,9 +21,13 @@ from streetlake.operators.joins import (
     join_within,
 )
 from streetlake.plans.common import rows
+from streetlake.plans.sqltext import sql_text
 
 LOOKBACK_US = 2 * MINUTE_US
 
+# The exact-time enrichment in SQL over the record tables (see plans/sql).
+ENRICH_EXACT_TIME_SQL = sql_text("enrich_exact_time")
+
 
 def _vwe(spark: SparkSession, tables_dir: str):
     return (rows(spark, tables_dir, "vehicle", keep=()),

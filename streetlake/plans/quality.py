@@ -26,6 +26,7 @@ TWO_MINUTES_US = 2 * 60_000_000
 
 # Undeclared top-level keys in SQL over the record tables (see plans/sql).
 SCHEMA_DRIFT_KEYS_SQL = sql_text("schema_drift_keys")
+LATE_RECORD_REPORT_SQL = sql_text("late_record_report")
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
