@@ -34,6 +34,12 @@ class Feed:
         """The declared event schema, as the producer sends it."""
         return T.StructType([T.StructField(n, t, True) for n, t in self.fields])
 
+    def ingest(self, records):
+        """Broker records of this feed as stored rows (decoded, location split)."""
+        from streetlake.sources.decode import stored_rows
+
+        return stored_rows(records, self)
+
     @property
     def stored_columns(self) -> list[str]:
         """Columns of a stored row: the fields without location, then the coordinates."""

@@ -20,10 +20,16 @@ from streetlake.sources.records import FileSource, read_record_stream
 from streetlake.streaming.lake import TWO_MINUTES, Lake, await_all, land
 
 
+def with_lateness(df: DataFrame, delay: str = TWO_MINUTES, column: str = "timestamp") -> DataFrame:
+    """Allow ``delay`` of event-time lateness: stateful operators downstream drop rows
+    at or behind the watermark and evict state older than it; stateless ones keep all rows."""
+    return df.withWatermark(column, delay)
+
+
 def feed_stream(spark: SparkSession, source, f: Feed, watermark: str | None = TWO_MINUTES) -> DataFrame:
     """Stored rows of one feed as a stream, with an event-time watermark."""
     d = decode(read_record_stream(spark, source, f), f, keep=()).select(*f.stored_columns)
-    return d.withWatermark("timestamp", watermark) if watermark else d
+    return with_lateness(d, watermark) if watermark else d
 
 
 def enriched_stream(spark: SparkSession, source, *, by_device: bool = False,

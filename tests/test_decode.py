@@ -99,3 +99,11 @@ def test_encode_then_decode_gives_rows_back(spark, name):
             "longitude", F.when(~one_null, F.col("longitude")))
     assert model.spark_bag(back) == model.spark_bag(stored)
     assert enc.where(F.col("topic") != f.topic).count() == 0
+
+
+def test_feed_ingest_gives_stored_rows(spark):
+    f = feed("traffic")
+    recs = spark.read.parquet(f"{tables('odd')}/traffic_records.parquet")
+    out = f.ingest(recs)
+    assert out.columns == ["id", "deviceId", "cameraId", "timestamp", "snapshot", "latitude", "longitude"]
+    assert out.count() == recs.count()
