@@ -252,3 +252,22 @@ def weather_at_incidents(spark: SparkSession, tables_dir: str, lookback_us: int
     j = join_latest(e, w, keys=["deviceId"], left_ts="report_time", right_ts="weather_timestamp",
                     order=["_weather_id", *payload], payload=payload, lookback_us=lookback_us)
     return j.select("incidentId", "type", "deviceId", "report_time", "weather_timestamp", *payload)
+
+
+# Default limit for camera enforcement reports, in km/h.
+SPEED_LIMIT_KMH = 50.0
+
+
+def camera_speed_violations(spark: SparkSession, tables_dir: str, limit_kmh: float = SPEED_LIMIT_KMH) -> DataFrame:
+    """Per camera and UTC hour: sightings, sightings over the speed limit, and the top speed seen.
+
+    A sighting is a traffic snapshot joined to the vehicle reading of the same
+    device and instant (copies multiply); speeds outside 0 to 250 km/h are
+    sensor glitches and never count as violations.
+    """
+    s = camera_sightings(spark, tables_dir).where(F.col("cameraId").isNotNull())
+    plausible = (F.col("speed") >= 0) & (F.col("speed") <= 250)
+    return (s.groupBy("cameraId", F.date_trunc("hour", "timestamp").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("sightings"),
+                 F.count(F.when(plausible & (F.col("speed") > limit_kmh), 1)).alias("violations"),
+                 F.max(F.when(plausible, F.col("speed"))).alias("max_speed")))
