@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from streetlake.operators.joins import enrich_exact
 from streetlake.session import configure, new_run_dir
@@ -32,10 +33,36 @@ def feed_stream(spark: SparkSession, source, f: Feed, watermark: str | None = TW
     return with_lateness(d, watermark) if watermark else d
 
 
+def landed_stream(spark: SparkSession, lake: Lake, f: Feed, watermark: str | None = TWO_MINUTES) -> DataFrame:
+    """A landed raw dataset read back as a stream (stored rows, already typed).
+
+    The file source follows the landing's commit log, so each landed row is seen
+    exactly once, also across restarts of either query.
+    """
+    schema = stored_schema(f)
+    d = spark.readStream.schema(schema).parquet(lake.data(f.dataset))
+    return with_lateness(d, watermark) if watermark else d
+
+
+def stored_schema(f: Feed) -> T.StructType:
+    """The typed schema of a landed dataset: stored columns, coordinates as doubles."""
+    types = dict(f.fields)
+    fields = [T.StructField(c, types.get(c, T.DoubleType()), True) for c in f.stored_columns]
+    return T.StructType(fields)
+
+
 def enriched_stream(spark: SparkSession, source, *, by_device: bool = False,
-                    watermark: str = TWO_MINUTES) -> DataFrame:
-    """Vehicle readings joined to weather and emergency events of the same instant (and device)."""
-    v, w, e = (feed_stream(spark, source, feed(n), watermark) for n in ("vehicle", "weather", "emergency"))
+                    watermark: str = TWO_MINUTES, lake: Lake | None = None) -> DataFrame:
+    """Vehicle readings joined to weather and emergency events of the same instant (and device).
+
+    With ``lake`` the three inputs are the landed raw datasets instead of the
+    topics, so records are decoded once for both the raw and the enriched data.
+    """
+    names = ("vehicle", "weather", "emergency")
+    if lake is not None:
+        v, w, e = (landed_stream(spark, lake, feed(n), watermark) for n in names)
+    else:
+        v, w, e = (feed_stream(spark, source, feed(n), watermark) for n in names)
     return enrich_exact(v, w, e, by_device=by_device)
 
 
@@ -47,21 +74,32 @@ def land_feed(spark: SparkSession, source, lake: Lake, name: str, trigger: str |
 
 
 def land_enriched(spark: SparkSession, source, lake: Lake, trigger: str | None = TWO_MINUTES, *,
-                  by_device: bool = False, name: str = ENRICHED_DATASET):
+                  by_device: bool = False, name: str = ENRICHED_DATASET, from_lake: bool = False):
+    """Start the enriched landing; ``from_lake`` reads the landed raw datasets instead of the topics."""
     configure(spark)
-    return land(enriched_stream(spark, source, by_device=by_device), lake, name, trigger=trigger)
+    df = enriched_stream(spark, source, by_device=by_device, lake=lake if from_lake else None)
+    return land(df, lake, name, trigger=trigger)
 
 
-def run_city_streams(spark: SparkSession, source, lake: Lake, trigger: str | None = TWO_MINUTES) -> dict:
+def run_city_streams(spark: SparkSession, source, lake: Lake, trigger: str | None = TWO_MINUTES, *,
+                     enrich_from_lake: bool = False) -> dict:
     """Run the five raw landings and the enriched landing concurrently until they stop.
 
     The six writes commit to their own checkpoints, so they may stop at
     different points and each resumes from its own. The first failure stops the
     others and is raised. Returns the queries by dataset name.
+
+    By default the enriched landing reads the topics itself, so it does not
+    depend on the raw landings. With ``enrich_from_lake`` it reads the landed
+    vehicle, weather and emergency datasets instead and every record is decoded
+    once; it then trails the raw landings by up to one trigger. A run over
+    available input only (``trigger=None``) starts it once the raw landings are done.
     """
     configure(spark)
     queries = {f.dataset: land_feed(spark, source, lake, f.name, trigger) for f in FEEDS}
-    queries[ENRICHED_DATASET] = land_enriched(spark, source, lake, trigger)
+    if enrich_from_lake and trigger is None:
+        await_all(spark, list(queries.values()))
+    queries[ENRICHED_DATASET] = land_enriched(spark, source, lake, trigger, from_lake=enrich_from_lake)
     await_all(spark, list(queries.values()))
     return queries
 
