@@ -21,6 +21,7 @@ from streetlake.operators.joins import (
     join_within,
 )
 from streetlake.plans.common import rows
+from streetlake.session import written
 from streetlake.plans.sqltext import sql_text
 
 LOOKBACK_US = 2 * MINUTE_US
@@ -119,8 +120,11 @@ def latest_emergency(v: DataFrame, e: DataFrame, lookback_us: int | None) -> Dat
 
 def join_latest_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vehicle reading with the latest same-device weather reading at or before it, no limit."""
-    v = rows(spark, tables_dir, "vehicle", keep=()).select(*VEHICLE_COLUMNS)
-    w = rows(spark, tables_dir, "weather", keep=())
+    # Without a lookback the plan reads both sides twice (a window and a carry table);
+    # the decoded rows are written once so the JSON is parsed once.
+    v = written(spark, rows(spark, tables_dir, "vehicle", keep=()).select(*VEHICLE_COLUMNS), "latest-weather-v")
+    w = written(spark, rows(spark, tables_dir, "weather", keep=()).select(
+        "deviceId", "timestamp", "id", "temperature", "weatherCondition"), "latest-weather-w")
     return latest_weather(v, w, None).select(
         *VEHICLE_COLUMNS, "weather_timestamp", "temperature", "weatherCondition")
 

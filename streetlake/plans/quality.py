@@ -18,6 +18,7 @@ from streetlake.functions.timecols import seconds_between
 from streetlake.operators.latest import first_per_key
 from streetlake.operators.sequences import prior_max
 from streetlake.plans.common import FEEDS, LOCATION_FEEDS, configure, records, rows
+from streetlake.session import written
 from streetlake.plans.sqltext import sql_text
 from streetlake.sources.decode import decode, event_struct
 from streetlake.sources.feeds import Feed
@@ -176,7 +177,9 @@ def _decoded_all(spark: SparkSession, tables_dir: str, keep, extra=None) -> Data
 
 def late_records(spark: SparkSession, tables_dir: str, delay_us: int = TWO_MINUTES_US) -> DataFrame:
     """Records whose event time trails the newest event time seen before them by the delay or more."""
-    r = with_max_seen(_decoded_all(spark, tables_dir, ("topic", "partition", "offset", "timestamp")))
+    decoded = written(spark, _decoded_all(spark, tables_dir, ("topic", "partition", "offset", "timestamp")),
+                      "late-records")
+    r = with_max_seen(decoded)
     return r.where(_late_condition(delay_us)).select(
         "topic", "partition", "offset", "deviceId", "event_time", "max_seen",
         seconds_between(F.col("max_seen"), F.col("event_time")).alias("lag_seconds"))
@@ -194,8 +197,9 @@ def feed_quality_summary(spark: SparkSession, tables_dir: str, delay_us: int = T
     def flag(recs):
         return recs.withColumn("_unreadable", F.col("value").isNull() | ~is_json_object(utf8_text(F.col("value"))))
 
-    u = with_max_seen(_decoded_all(spark, tables_dir,
-                                   ("topic", "partition", "offset", "timestamp", "key", "_unreadable"), flag))
+    u = with_max_seen(written(spark, _decoded_all(
+        spark, tables_dir, ("topic", "partition", "offset", "timestamp", "key", "_unreadable"), flag),
+        "feed-quality"))
     g = u.groupBy("topic").agg(
         F.count(F.lit(1)).alias("records"), F.countDistinct("key").alias("distinct_keys"),
         F.count(F.when(F.col("_unreadable"), 1)).alias("unreadable"),

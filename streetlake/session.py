@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Runtime SQL settings every job sets before planning. Event time has no zone on
 # the wire and is read as UTC, so hour and day buckets must be UTC as well.
@@ -60,3 +60,15 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder of its own for one run of a job, under the shared root."""
     return f"{shared_root(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def written(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet under a fresh folder of the shared root and read it back.
+
+    Used where a plan needs the same decoded rows twice (a running window and a
+    summary of it): the raw records are read and parsed once, lineage is cut,
+    and a lost executor re-reads the written files instead of re-parsing input.
+    """
+    path = f"{new_run_dir(spark, job)}/rows"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
