@@ -9,6 +9,7 @@ from streetlake.functions.geo import EARTH_RADIUS_KM, haversine_km
 from streetlake.operators.latest import first_per_key
 from streetlake.operators.spatial import within_distance
 from streetlake.plans.common import rows
+from streetlake.session import written
 
 FIVE_MINUTES_US = 5 * 60_000_000
 
@@ -81,7 +82,9 @@ def speed_anomalies(vehicle: DataFrame, gps: DataFrame, *, iqr_factor: float = 3
 
 def speed_anomaly_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vehicle readings flagged as sensor glitches or unusual speeds, with the reasons and a score."""
-    v = rows(spark, tables_dir, "vehicle", keep=("partition", "offset"), coordinates=False)
+    # The readings feed the device profiles, the fleet quartiles and the flags: decode them once.
+    v = written(spark, rows(spark, tables_dir, "vehicle", keep=("partition", "offset"), coordinates=False)
+                .select("partition", "offset", "deviceId", "timestamp", "speed"), "speed-anomalies")
     g = rows(spark, tables_dir, "gps", keep=(), coordinates=False)
     return speed_anomalies(v, g)
 
@@ -139,4 +142,6 @@ def hotspots(points: DataFrame, k: int | None = None, seed: int = 7, max_iter: i
 
 def incident_hotspot_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spatial hotspots of incidents, by k-means over where each was first reported Active."""
-    return hotspots(incident_points(rows(spark, tables_dir, "emergency", keep=("timestamp", "partition", "offset"))))
+    # k-means reads its input once per iteration: give it written points, not a decode.
+    points = incident_points(rows(spark, tables_dir, "emergency", keep=("timestamp", "partition", "offset")))
+    return hotspots(written(spark, points, "incident-hotspots"))
