@@ -24,19 +24,8 @@ def active_reports(emergency_rows: DataFrame) -> DataFrame:
 def vehicles_near_active_incidents(spark: SparkSession, tables_dir: str, radius_km: float = 1.0,
                                    interval_us: int = FIVE_MINUTES_US) -> DataFrame:
     """Readings of other devices within the radius of an Active report and the interval around it."""
-    reports = active_reports(rows(spark, tables_dir, "emergency", keep=())).select(
-        "incidentId", F.col("deviceId").alias("report_deviceId"), F.col("timestamp").alias("report_time"),
-        F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"))
-    vehicles = rows(spark, tables_dir, "vehicle", keep=()).where(
-        F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull() & F.col("latitude").isNotNull()
-        & F.col("longitude").isNotNull()).select(
-        F.col("deviceId").alias("vehicle_deviceId"), F.col("timestamp").alias("vehicle_time"),
-        F.col("latitude").alias("q_lat"), F.col("longitude").alias("q_lon"))
-    pairs = within_distance(reports, vehicles, radius_km=radius_km, interval_us=interval_us,
-                            probe_cols=("p_lat", "p_lon", "report_time"),
-                            point_cols=("q_lat", "q_lon", "vehicle_time"))
-    return (pairs.where(F.col("vehicle_deviceId") != F.col("report_deviceId"))
-            .select("incidentId", "report_time", "vehicle_deviceId", "vehicle_time", "distance_km"))
+    return vehicles_pairs(spark, tables_dir, radius_km, interval_us).select(
+        "incidentId", "report_time", "vehicle_deviceId", "vehicle_time", "distance_km")
 
 
 # Speeds outside these bounds cannot come from a road vehicle's sensor.
@@ -145,3 +134,44 @@ def incident_hotspot_clusters(spark: SparkSession, tables_dir: str) -> DataFrame
     # k-means reads its input once per iteration: give it written points, not a decode.
     points = incident_points(rows(spark, tables_dir, "emergency", keep=("timestamp", "partition", "offset")))
     return hotspots(written(spark, points, "incident-hotspots"))
+
+
+def incident_nearest_responders(spark: SparkSession, tables_dir: str, k: int = 3, radius_km: float = 5.0,
+                                interval_us: int = 2 * 60_000_000) -> DataFrame:
+    """For each Active report, the ``k`` nearest other vehicles around report time, for dispatch.
+
+    Candidates are readings of other devices within ``radius_km`` and within
+    ``interval_us`` of the report (the proximity join). Each device counts once,
+    by its nearest reading (ties to the reading closest in time, then the
+    earlier one); devices are ranked by that distance, ties to the lower
+    deviceId. Copies of a report give one report. The ranking window holds one
+    report's nearby devices, a number bounded by the fleet around one place.
+    """
+    from pyspark.sql import Window
+
+    pairs = vehicles_pairs(spark, tables_dir, radius_km, interval_us)
+    gap = F.abs(F.unix_micros("vehicle_time") - F.unix_micros("report_time"))
+    report = ["incidentId", "report_time", "report_deviceId"]
+    nearest = (pairs.withColumn("_gap", gap)
+               .groupBy(*report, "vehicle_deviceId")
+               .agg(F.min(F.struct("distance_km", "_gap", "vehicle_time")).alias("_n")))
+    w = Window.partitionBy(*report).orderBy(F.col("_n.distance_km"), F.col("vehicle_deviceId"))
+    ranked = nearest.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    return ranked.select("incidentId", "report_time", "rank", "vehicle_deviceId",
+                         F.col("_n.vehicle_time").alias("vehicle_time"), F.col("_n.distance_km").alias("distance_km"))
+
+
+def vehicles_pairs(spark: SparkSession, tables_dir: str, radius_km: float, interval_us: int) -> DataFrame:
+    """Active reports paired with other devices' readings within the radius and interval."""
+    reports = active_reports(rows(spark, tables_dir, "emergency", keep=())).select(
+        "incidentId", F.col("deviceId").alias("report_deviceId"), F.col("timestamp").alias("report_time"),
+        F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lon"))
+    vehicles = rows(spark, tables_dir, "vehicle", keep=()).where(
+        F.col("deviceId").isNotNull() & F.col("timestamp").isNotNull() & F.col("latitude").isNotNull()
+        & F.col("longitude").isNotNull()).select(
+        F.col("deviceId").alias("vehicle_deviceId"), F.col("timestamp").alias("vehicle_time"),
+        F.col("latitude").alias("q_lat"), F.col("longitude").alias("q_lon"))
+    pairs = within_distance(reports, vehicles, radius_km=radius_km, interval_us=interval_us,
+                            probe_cols=("p_lat", "p_lon", "report_time"),
+                            point_cols=("q_lat", "q_lon", "vehicle_time"))
+    return pairs.where(F.col("vehicle_deviceId") != F.col("report_deviceId"))

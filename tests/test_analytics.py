@@ -82,3 +82,31 @@ def test_publish_feed_records(spark):
         assert all(v is not None for v in o.values())
         if "timestamp" in o:
             assert len(o["timestamp"]) == 26
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_incident_nearest_responders(spark, folder):
+    d = tables(folder)
+    e, v = model.decoded(d, "emergency"), model.decoded(d, "vehicle")
+    reps = {(r["incidentId"], r["timestamp"], r["deviceId"], r["latitude"], r["longitude"]) for r in e
+            if r["status"] == "Active" and r["incidentId"] and r["deviceId"] and r["timestamp"]
+            and r["latitude"] is not None and r["longitude"] is not None}
+    vs = [x for x in v if x["deviceId"] and x["timestamp"] and x["latitude"] is not None and x["longitude"] is not None]
+    want = []
+    for inc, t, dev, lat, lon in reps:
+        best = {}
+        for x in vs:
+            if x["deviceId"] == dev or abs(x["timestamp"] - t) > dt.timedelta(minutes=2):
+                continue
+            dist = model.haversine(lat, lon, x["latitude"], x["longitude"])
+            if dist > 5.0:
+                continue
+            key = (dist, abs(x["timestamp"] - t), x["timestamp"])
+            if x["deviceId"] not in best or key < best[x["deviceId"]][0]:
+                best[x["deviceId"]] = (key, x)
+        ranked = sorted(best.items(), key=lambda kv: (kv[1][0][0], kv[0]))[:3]
+        for i, (vdev, (key, x)) in enumerate(ranked):
+            want.append(dict(incidentId=inc, report_time=t, rank=i + 1, vehicle_deviceId=vdev,
+                             vehicle_time=x["timestamp"], distance_km=key[0]))
+    model.assert_frame(A.incident_nearest_responders(spark, d), want)
+    assert want or folder == "odd"
