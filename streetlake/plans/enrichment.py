@@ -28,6 +28,8 @@ LOOKBACK_US = 2 * MINUTE_US
 
 # The exact-time enrichment in SQL over the record tables (see plans/sql).
 ENRICH_EXACT_TIME_SQL = sql_text("enrich_exact_time")
+CAMERA_SIGHTINGS_SQL = sql_text("camera_sightings")
+SPEED_DISAGREEMENT_GPS_SQL = sql_text("speed_disagreement_gps")
 
 
 def _vwe(spark: SparkSession, tables_dir: str):
