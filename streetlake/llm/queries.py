@@ -6,9 +6,12 @@ document or page with narrow columns; the operators themselves return texts, spa
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from streetlake.llm import quality, urls
+from streetlake.llm import fingerprint, licenses, mixing, packing, quality, tokencount, urls
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -27,3 +30,40 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's url."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return urls.judge(_table(spark, tables_dir, "pages"), rules)
+
+
+def _vocabulary(name: str) -> str:
+    """A file of the folder of public tokenizers that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1024 tokens."""
+    return packing.pack(_table(spark, tables_dir, "documents"), _vocabulary("byte_bpe_50k.tiktoken"))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents repeated and shuffled so that small sources weigh more than their size."""
+    return mixing.mix(_table(spark, tables_dir, "documents"))
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words and unigram tokens of every document."""
+    return tokencount.count_tokens(_table(spark, tables_dir, "documents"), _vocabulary("piece_bpe_32k.model"))
+
+
+def license_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that are a known licence text, and those with a line that is a licence notice."""
+    return licenses.scan(_table(spark, tables_dir, "documents"), licenses.known_licenses(spark))
+
+
+def _tail_replaced(text: str, following: str) -> str:
+    n = len(text) // 3
+    return text[:len(text) - n] + following[:n]
+
+
+def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every text and of an edit of it: its last third replaced from the next document."""
+    found = fingerprint.compare_with_next(_table(spark, tables_dir, "documents"), _tail_replaced)
+    return found.select("doc_id", "n_chars", F.col("edited").alias("edited_sha256"), "fingerprint",
+                        "edited_fingerprint", "near_edited", "near_next")
