@@ -1,3 +1,5 @@
+from textwrap import fill
+
 from conftest import tables
 from streetlake.llm import licenses
 
@@ -14,7 +16,7 @@ def test_entire_texts_in_other_spelling(spark):
     known = {r.license: r.text for r in licenses.known_licenses(spark).collect() if r.text not in licenses.NOTICES.values()}
     mit = known["MIT"]
     # Made up for the test: other case, wrapping, copyright lines and spellings of real licences.
-    rows = [(1, "Copyright (c) 2001 Some One\n\n" + mit.upper().replace(" ", "\n")), (2, mit.replace("Software", "Softwares")),
+    rows = [(1, "Copyright (c) 2001 Some One\n\n" + fill(mit.upper(), 50)), (2, mit.replace("Software", "Softwares")),
             (3, known["Zlib"].replace("acknowledgment", "acknowledgement").replace("'as-is'", "“as is”")), (4, None), (5, ""), (6, " ...\n"),
             (None, known["ISC"]), (7, "a\n" * 5000 + "released under the mit LICENCE")]
     got = {r.doc_id: (r.license, r.notices) for r in licenses.scan(
