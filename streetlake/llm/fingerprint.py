@@ -17,15 +17,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streetlake.llm.hashing import MULTIPLIER, mixed
+
 K, PICKED, PLACES = 12, 2, 32
 RESULT = ["doc_id", "n_chars", "edited", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-_MIX = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _mixed(x: np.ndarray) -> np.ndarray:
-    """Bits spread over the whole number (a multiply and xor-shift finalizer)."""
-    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
 @cache
@@ -39,9 +34,9 @@ def kmers(codes: np.ndarray, k: int = K) -> np.ndarray:
     codes = codes.astype(np.uint64)
     h = codes[: len(codes) - k + 1].copy()
     for i in range(1, k):
-        h *= _MIX
+        h *= MULTIPLIER
         h += codes[i: len(codes) - k + 1 + i]
-    return _mixed(h)
+    return mixed(h)
 
 
 def fingerprint(text: str, *, k: int = K, picked: int = PICKED, places: int = PLACES) -> np.ndarray:
@@ -62,7 +57,7 @@ def fingerprint(text: str, *, k: int = K, picked: int = PICKED, places: int = PL
         index = np.arange(n)
         occurrence = np.empty(n, np.uint64)
         occurrence[at] = index - np.maximum.accumulate(np.where(new, index, 0))
-        h = _mixed(h + occurrence * _MIX)
+        h = mixed(h + occurrence * MULTIPLIER)
     low = (h >> np.uint64(32)).astype(np.uint32)
     picked, chosen = min(picked, n), np.empty((places, min(picked, n)), np.int64)
     scratch = np.empty(n, np.uint32)
@@ -74,7 +69,7 @@ def fingerprint(text: str, *, k: int = K, picked: int = PICKED, places: int = PL
     chosen.sort(axis=1)
     tuples = np.zeros(places, np.uint64)
     for i in range(picked):
-        tuples = _mixed(tuples * _MIX + h[chosen[:, i]])
+        tuples = mixed(tuples * MULTIPLIER + h[chosen[:, i]])
     return (tuples >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 

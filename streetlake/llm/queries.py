@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetlake.llm import fingerprint, licenses, mixing, packing, quality, tokencount, urls
+from streetlake.llm import fingerprint, licenses, mixing, neardup, packing, quality, tokencount, urls
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -67,3 +67,8 @@ def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = fingerprint.compare_with_next(_table(spark, tables_dir, "documents"), _tail_replaced)
     return found.select("doc_id", "n_chars", F.col("edited").alias("edited_sha256"), "fingerprint",
                         "edited_fingerprint", "near_edited", "near_next")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 percent of their three-word shingles."""
+    return neardup.near_duplicates(_table(spark, tables_dir, "documents"), n_words=3, percent=85)
