@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetlake.llm import fingerprint, licenses, mixing, neardup, packing, quality, tokencount, urls
+from streetlake.llm import fingerprint, langid, licenses, mixing, neardup, packing, quality, tokencount, urls
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -72,3 +72,15 @@ def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 percent of their three-word shingles."""
     return neardup.near_duplicates(_table(spark, tables_dir, "documents"), n_words=3, percent=85)
+
+
+def _fold(of: int):
+    """Which of ``of`` folds a document is in, by its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % of, F.lit(0))
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every text, learned from two thirds of the labelled documents."""
+    docs = _table(spark, tables_dir, "documents")
+    found = langid.identify(docs, langid.train(docs.where(_fold(3) != 1)))
+    return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
