@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetlake.llm import fingerprint, langid, licenses, mixing, neardup, packing, quality, tokencount, urls
+from streetlake.llm import fingerprint, langid, licenses, maxent, mixing, neardup, packing, quality, tokencount, urls
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -84,3 +84,11 @@ def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     found = langid.identify(docs, langid.train(docs.where(_fold(3) != 1)))
     return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every text under a model of four fifths of the documents."""
+    docs = _table(spark, tables_dir, "documents")
+    found = maxent.learn_and_score(docs, docs.where(_fold(5) != 1))
+    return found.withColumn("held_out", _fold(5) == 1).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
