@@ -33,7 +33,7 @@ ENDINGS = 2 * SIDE
 OWN_SYMBOLS = SIDE * SIDE - ENDINGS
 FREQUENT = 1 << 19
 START = SIDE * SIDE
-PAIRS = 1 << 13
+PAIRS = 1 << 12
 END = -1  # id of the end of a text
 CHUNK = 4096
 
@@ -181,6 +181,10 @@ def train(docs: DataFrame, words: Vocabulary, *, texts: int = 6_000, shards: int
     sample = docs.select("text", order.alias("order")).where(F.pmod(order, F.lit(1 << 30)) < int(share * (1 << 30)))
     sample = saved(sample.withColumn("shard", F.pmod(F.shiftrightunsigned("order", 32), F.lit(shards))))
     weights = Weights()
+
+    def average(rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({c: [np.mean([np.frombuffer(t, np.float32) for t in rows[c]], axis=0).tobytes()] for c in rows})
+
     for k in range(rounds):
         sent = sample.sparkSession.sparkContext.broadcast((weights.classes, weights.members))
 
@@ -190,9 +194,11 @@ def train(docs: DataFrame, words: Vocabulary, *, texts: int = 6_000, shards: int
             own.learn(words.look_up(ids)[1], places, rate / (1 + k))
             return pd.DataFrame({"classes": [own.classes.tobytes()], "members": [own.members.tobytes()]})
 
-        found = sample.groupBy("shard").applyInPandas(improve, "classes binary, members binary").collect()
+        # One row a shard; only their average reaches the driver.
+        found = sample.groupBy("shard").applyInPandas(improve, "classes binary, members binary").groupBy().applyInPandas(
+            average, "classes binary, members binary").first()
         if found:
-            weights = Weights(*(np.mean([np.frombuffer(r[c], np.float32) for r in found], axis=0).reshape(-1, SIDE) for c in ("classes", "members")))
+            weights = Weights(*(np.frombuffer(t, np.float32).reshape(-1, SIDE).copy() for t in found))
         sent.unpersist()
     return weights
 
