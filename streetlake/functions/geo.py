@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371.0
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def _pieces(location: Column) -> Column:
@@ -13,8 +14,10 @@ def _pieces(location: Column) -> Column:
 
 
 def _number(piece: Column) -> Column:
-    # try_cast keeps one unreadable piece from failing the job under ANSI mode.
-    return F.trim(piece).try_cast("double")
+    # A cast alone also reads "NaN", "1d" and hexadecimal; try_cast keeps one unreadable piece from
+    # failing the job under ANSI mode.
+    piece = F.trim(piece)
+    return F.when(piece.rlike(DECIMAL_PATTERN), piece.try_cast("double"))
 
 
 def latitude_of(location: Column) -> Column:

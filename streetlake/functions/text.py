@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 # Characters JSON allows as white space around a value.
 JSON_WHITESPACE = " \t\r\n"
 
+# Strict JSON: numbers must be JSON numbers ("NaN" or "Infinity" are not doubles) and
+# strings need double quotes; anything else the parser rejects.
+JSON_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+
 # Event-time text: date, 'T', time, optional fraction of 1 to 6 digits, no zone.
 EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"
@@ -29,13 +33,12 @@ def looks_like_object(text: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object (white space around it allowed).
+    """True when the text is exactly one JSON object (white space around it allowed); NULL gives False.
 
-    The brace test rules out arrays, scalars and trailing text; the key listing
-    fails (NULL) on anything Jackson cannot parse as an object, such as a
-    truncated value. NULL text gives False.
+    Read as the only element of a JSON array, text after the object makes the array malformed or longer.
     """
-    return F.coalesce(looks_like_object(text) & F.json_object_keys(text).isNotNull(), F.lit(False))
+    read = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", JSON_OPTIONS)
+    return F.coalesce(looks_like_object(text) & (F.size(read) == 1), F.lit(False))
 
 
 def strict_timestamp(text: Column) -> Column:

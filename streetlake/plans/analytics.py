@@ -13,6 +13,8 @@ from streetlake.session import written
 
 FIVE_MINUTES_US = 5 * 60_000_000
 
+HOTSPOT_DEGREES = 0.05  # about 5 km
+
 
 def active_reports(emergency_rows: DataFrame) -> DataFrame:
     """Active incident reports with an incident, device, time and position."""
@@ -88,8 +90,8 @@ def incident_points(emergency_rows: DataFrame) -> DataFrame:
 def hotspots(points: DataFrame, k: int | None = None, seed: int = 7, max_iter: int = 50) -> DataFrame:
     """k-means over incident positions as unit vectors (distances on the sphere, not on degrees).
 
-    ``k`` defaults to one cluster per ten incidents, between 1 and 12 (the
-    incident count is the only figure brought to the driver). Returns
+    ``k`` defaults to the number of 0.05-degree cells with an incident (the only figure
+    brought to the driver). Returns
     one row per hotspot: centre, incidents, mean and largest distance to the
     centre, and the most frequent incident type.
     """
@@ -104,7 +106,9 @@ def hotspots(points: DataFrame, k: int | None = None, seed: int = 7, max_iter: i
         return pts.sparkSession.createDataFrame(
             [], "hotspot int, center_latitude double, center_longitude double, incidents bigint, "
                 "mean_distance_km double, max_distance_km double, top_type string")
-    k = min(k or max(1, min(12, n // 10)), n)
+    # One hotspot for each part of the city with incidents: the number follows their spread, not their count.
+    cells = pts.select(F.floor(F.col("latitude") / HOTSPOT_DEGREES), F.floor(F.col("longitude") / HOTSPOT_DEGREES))
+    k = min(k or cells.distinct().count(), n)
     if k == 1:
         assigned = pts.withColumn("hotspot", F.lit(0))
     else:

@@ -58,7 +58,8 @@ def dedup_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_publications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys published more than once per topic: copies, first and last offset, equality, spread."""
-    r = all_records(spark, tables_dir)
+    # Digests stand for the values, which may be long, in the shuffle.
+    r = all_records(spark, tables_dir).withColumn("value", F.sha2("value", 256))
     first = F.min(F.struct("timestamp", "partition", "offset"))
     # Latest copy by record time; ties to the lower partition and offset.
     last = F.max(F.struct(F.col("timestamp"), (-F.col("partition")).alias("np"),

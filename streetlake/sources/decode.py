@@ -14,14 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streetlake.functions.geo import latitude_of, longitude_of
-from streetlake.functions.text import looks_like_object, strict_timestamp, utf8_text
+from streetlake.functions.text import JSON_OPTIONS, looks_like_object, strict_timestamp, utf8_text
 from streetlake.sources.feeds import Feed
 
-# Strict JSON: numbers must be JSON numbers ("NaN" or "Infinity" are not doubles) and
-# strings need double quotes; anything else the parser rejects.
-JSON_OPTIONS = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false", "mode": "PERMISSIVE"}
-
-
 def parse_schema(feed: Feed) -> T.StructType:
     """The feed schema with timestamps read as text, for strict parsing afterwards."""
     return T.StructType([
@@ -32,8 +27,14 @@ def parse_schema(feed: Feed) -> T.StructType:
 
 def event_struct(value: Column, feed: Feed) -> Column:
     """The decoded event as a struct column (all fields NULL when not a JSON object)."""
-    text = utf8_text(value)
-    return F.from_json(F.when(looks_like_object(text), text), parse_schema(feed), JSON_OPTIONS)
+    read = _only_element(utf8_text(value), feed)
+    return F.when(F.size(read) == 1, F.get(read, F.lit(0)))
+
+
+def _only_element(text: Column, feed: Feed) -> Column:
+    """The event read as the only element of an array: text after the object makes it malformed or longer."""
+    whole = F.concat(F.lit("["), F.when(looks_like_object(text), text), F.lit("]"))
+    return F.from_json(whole, T.ArrayType(parse_schema(feed)), JSON_OPTIONS)
 
 
 def decode(records: DataFrame, feed: Feed, *, keep=("topic", "partition", "offset"),
@@ -45,8 +46,8 @@ def decode(records: DataFrame, feed: Feed, *, keep=("topic", "partition", "offse
     ``coordinates`` the location text is replaced by ``latitude`` and
     ``longitude`` at the end; ``location=True`` also keeps the text.
 
-    The JSON is parsed once per record, by a generator (``inline``) over the
-    parsed struct: Catalyst cannot push a later filter on a decoded field (such
+    The JSON is parsed once per record, by a generator (``inline_outer``) over
+    the parsed event: Catalyst cannot push a later filter on a decoded field (such
     as the NOT NULL it infers from a join key) beneath a generator, so the
     filter never re-evaluates the parser.
     """
@@ -54,8 +55,8 @@ def decode(records: DataFrame, feed: Feed, *, keep=("topic", "partition", "offse
     cols = [rename.get(c, c) for c in keep]
     text = records.select(*[F.col(c).alias(rename.get(c, c)) for c in keep],
                           utf8_text(F.col("value")).alias("_text"))
-    guarded = F.when(looks_like_object(F.col("_text")), F.col("_text"))
-    parsed = text.select(*cols, F.inline(F.array(F.from_json(guarded, parse_schema(feed), JSON_OPTIONS))))
+    read = text.select(*cols, _only_element(F.col("_text"), feed).alias("_events"))
+    parsed = read.select(*cols, F.inline_outer(F.when(F.size("_events") == 1, F.col("_events"))))
     out = []
     for name, dtype in feed.fields:
         src = F.col(name)

@@ -96,11 +96,19 @@ def run_city_streams(spark: SparkSession, source, lake: Lake, trigger: str | Non
     available input only (``trigger=None``) starts it once the raw landings are done.
     """
     configure(spark)
-    queries = {f.dataset: land_feed(spark, source, lake, f.name, trigger) for f in FEEDS}
-    if enrich_from_lake and trigger is None:
+    queries = {}
+    try:
+        for f in FEEDS:
+            queries[f.dataset] = land_feed(spark, source, lake, f.name, trigger)
+        if enrich_from_lake and trigger is None:
+            await_all(spark, list(queries.values()))
+        queries[ENRICHED_DATASET] = land_enriched(spark, source, lake, trigger, from_lake=enrich_from_lake)
         await_all(spark, list(queries.values()))
-    queries[ENRICHED_DATASET] = land_enriched(spark, source, lake, trigger, from_lake=enrich_from_lake)
-    await_all(spark, list(queries.values()))
+    finally:
+        # A landing that can't start must not leave the earlier ones running.
+        for query in queries.values():
+            if query.isActive:
+                query.stop()
     return queries
 
 

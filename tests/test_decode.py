@@ -7,6 +7,7 @@ import model
 from conftest import tables
 from streetlake.plans.common import rows
 from streetlake.functions.geo import latitude_of, longitude_of, format_location
+from streetlake.functions.text import is_json_object, utf8_text
 from streetlake.sources.decode import decode
 from streetlake.sources.encode import encode
 from streetlake.sources.feeds import feed
@@ -107,3 +108,23 @@ def test_feed_ingest_gives_stored_rows(spark):
     out = f.ingest(recs)
     assert out.columns == ["id", "deviceId", "cameraId", "timestamp", "snapshot", "latitude", "longitude"]
     assert out.count() == recs.count()
+
+
+def test_only_one_whole_object_is_read(spark):
+    # Made up for the test: text after an object, two objects, single quotes, a raw control character.
+    bad = ['{"deviceId":"a"} {"deviceId":"b"}', '{"deviceId":"a"}}', '{"deviceId":"a"},{"deviceId":"b"}', "{'deviceId':'a'}",
+           '{"deviceId":"a\x01"}', '{"deviceId":"a"', "{}{}"]
+    good = ['{"deviceId":"a"}', ' {"deviceId":"a","x":[{"y":1}]}\n', '{"deviceId":"a","speed":"x"}']
+    rows = [(i, v.encode()) for i, v in enumerate(bad + good)]
+    records = spark.createDataFrame(rows, "offset long, value binary")
+    got = {r.offset: r.deviceId for r in decode(records, feed("vehicle"), keep=("offset",)).collect()}
+    assert got == {i: None if i < len(bad) else "a" for i in range(len(rows))}
+    readable = records.select("offset", is_json_object(utf8_text(F.col("value"))).alias("ok")).collect()
+    assert {r.offset for r in readable if r.ok} == set(range(len(bad), len(rows)))
+
+
+def test_coordinates_are_decimal_numbers(spark):
+    given = {"(NaN, 1d)": (None, None), "(Infinity, 0x1p3)": (None, None), "(1e1, -.5)": (10.0, -0.5), "(+3., 4f)": (3.0, None)}
+    df = spark.createDataFrame([(k,) for k in given], "location string")
+    got = {r.location: (r.a, r.b) for r in df.select("location", latitude_of(F.col("location")).alias("a"), longitude_of(F.col("location")).alias("b")).collect()}
+    assert got == given
