@@ -156,8 +156,11 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
         predict, "doc_id long, lang_pred string, score double")
 
 
-def keep_identified(docs: DataFrame, least: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose language is recognised with at least the score ``least``."""
+def keep_identified(docs: DataFrame, least: float = 0.35) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose language is recognised with at least the score ``least``.
+
+    The limit is low on purpose: a clean text that mixes two languages stays.
+    """
     unclear = identify(docs, train(docs)).where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least))
     unclear = saved(unclear.select(F.col("doc_id").alias("unclear_id")).distinct())
     return docs.join(sized(unclear), docs["doc_id"].eqNullSafe(F.col("unclear_id")), "left_anti")
