@@ -16,11 +16,12 @@ from streetlake.session import configure, new_run_dir
 from streetlake.sources.decode import decode
 from streetlake.sources.feeds import FEEDS, feed
 from streetlake.sources.records import FileSource, read_record_stream
-from streetlake.streaming.closing import with_end_marker
-from streetlake.streaming.lake import TWO_MINUTES, Lake, await_all, land
+from streetlake.streaming.closing import InputEnd, land_to_end
+from streetlake.streaming.lake import TWO_MINUTES, Lake
 
 
-def _vehicle_stream(spark, source):
+def vehicle_speeds(spark: SparkSession, source) -> DataFrame:
+    """The vehicle stream's ``deviceId, timestamp, speed``."""
     f = feed("vehicle")
     return decode(read_record_stream(spark, source, f), f, keep=(), coordinates=False).select(
         "deviceId", "timestamp", "speed")
@@ -71,38 +72,35 @@ def feed_rates(recs: DataFrame, watermark: str = TWO_MINUTES) -> DataFrame:
                                           "records", "value_bytes", "unreadable")
 
 
-def _bounded_run(spark: SparkSession, job: str):
+def _bounded_run(spark: SparkSession, job: str) -> tuple[InputEnd, Lake]:
     configure(spark)
     run = new_run_dir(spark, job)
-    return run, Lake(run)
+    return InputEnd(spark, f"{run}/end-of-input"), Lake(run)
 
 
 def dashboard_minute_metrics_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute readings, devices and average speed from the vehicle stream, once each window closes."""
-    run, lake = _bounded_run(spark, "dashboard")
-    v = with_end_marker(spark, _vehicle_stream(spark, FileSource(tables_dir)), f"{run}/end-of-input",
-                        "timestamp")
-    await_all(spark, [land(minute_metrics(v), lake, "dashboard_minute_metrics", trigger=None)])
+    end, lake = _bounded_run(spark, "dashboard")
+    v = end.follow(vehicle_speeds(spark, FileSource(tables_dir)), "vehicle")
+    land_to_end(spark, minute_metrics(v), end, lake, "dashboard_minute_metrics")
     return lake.read(spark, "dashboard_minute_metrics")
 
 
 def sliding_speed_average_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-minute windows sliding every minute, per device, from the vehicle stream."""
-    run, lake = _bounded_run(spark, "sliding-speed")
-    v = with_end_marker(spark, _vehicle_stream(spark, FileSource(tables_dir)), f"{run}/end-of-input",
-                        "timestamp")
-    await_all(spark, [land(sliding_speeds(v), lake, "sliding_speed_average", trigger=None)])
+    end, lake = _bounded_run(spark, "sliding-speed")
+    v = end.follow(vehicle_speeds(spark, FileSource(tables_dir)), "vehicle")
+    land_to_end(spark, sliding_speeds(v), end, lake, "sliding_speed_average")
     return lake.read(spark, "sliding_speed_average")
 
 
 def feed_rate_per_minute_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records, bytes and unreadable values per topic and minute of record time, all five feeds."""
-    run, lake = _bounded_run(spark, "feed-rate")
+    end, lake = _bounded_run(spark, "feed-rate")
     src = FileSource(tables_dir)
     recs = None
     for f in FEEDS:
         s = read_record_stream(spark, src, f)
         recs = s if recs is None else recs.unionByName(s)
-    recs = with_end_marker(spark, recs, f"{run}/end-of-input", "timestamp")
-    await_all(spark, [land(feed_rates(recs), lake, "feed_rate_per_minute", trigger=None)])
+    land_to_end(spark, feed_rates(end.follow(recs, "records")), end, lake, "feed_rate_per_minute")
     return lake.read(spark, "feed_rate_per_minute")

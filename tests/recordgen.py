@@ -17,8 +17,8 @@ TOPICS = {"vehicle": "vehicle_data", "gps": "gsp_data", "traffic": "traffic_data
 
 
 def write_table(df: DataFrame, tables_dir: str, feed: str) -> None:
-    """Append records to ``<tables_dir>/<table>.parquet/`` (a folder, so a stream can watch it)."""
-    df.write.mode("append").parquet(f"{tables_dir}/{TABLES[feed]}.parquet")
+    """Append records to ``<tables_dir>/<table>.parquet/`` as one file (a stream can watch the folder)."""
+    df.coalesce(1).write.mode("append").parquet(f"{tables_dir}/{TABLES[feed]}.parquet")
 
 
 def split_by_record_time(spark: SparkSession, source_dir: str, feed: str, tables_dir: str, parts: int) -> list:
