@@ -16,18 +16,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MINUTE_US = 60_000_000
+# Over how many buckets an as-of join spreads left rows that lack a key or a time.
+UNMATCHED_BUCKETS = 1 << 16
 
 
 def _us(ts: Column) -> Column:
     return F.unix_micros(ts)
 
 
-def prefixed(df: DataFrame, prefix: str, keep: Sequence[str] | None = None) -> DataFrame:
-    """Rename every column (or those in ``keep``) to ``prefix + name``."""
-    cols = keep if keep is not None else df.columns
-    return df.select(*[F.col(c).alias(prefix + c) for c in cols])
-
-
 def join_at(left: DataFrame, right: DataFrame, *, left_ts: str = "timestamp",
             right_ts: str = "timestamp", keys: Sequence[tuple[str, str]] = (),
             how: str = "inner") -> DataFrame:
@@ -116,7 +112,9 @@ def join_latest(left: DataFrame, right: DataFrame, *, keys: Sequence[str],
     on (keys, bucket). With a lookback no longer than a bucket only the previous
     bucket can matter: right rows are copied into the next bucket too, and the
     window alone finds the match, in one pass. No group holds more than two
-    buckets of one key, so a busy device does not end up in a single task.
+    buckets of one key, so a busy device does not end up in a single task. Left
+    rows without a key or a time can match nothing; they are dealt over buckets of
+    their own, which no right row has.
     """
     keys = list(keys)
     bucket_us = bucket_us or (lookback_us if lookback_us else 2 * MINUTE_US)
@@ -125,7 +123,12 @@ def join_latest(left: DataFrame, right: DataFrame, *, keys: Sequence[str],
     width = F.lit(int(bucket_us))
     left_cols = left.columns
 
-    lb = left.withColumn("_t", _us(F.col(left_ts))).withColumn("_b", F.floor(F.col("_t") / width))
+    matchable = F.col(left_ts).isNotNull()
+    for k in keys:
+        matchable = matchable & F.col(k).isNotNull()
+    spread = F.pmod(F.xxhash64(*left_cols), F.lit(UNMATCHED_BUCKETS)) - F.lit(1 << 62)
+    lb = left.withColumn("_t", _us(F.col(left_ts))).withColumn(
+        "_b", F.when(matchable, F.floor(F.col("_t") / width)).otherwise(spread))
     not_null = F.col(right_ts).isNotNull()
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
@@ -150,7 +153,7 @@ def join_latest(left: DataFrame, right: DataFrame, *, keys: Sequence[str],
         joined = in_bucket.withColumn("_prev", F.lit(None).cast(in_bucket.schema["_cand"].dataType))
     else:
         per_bucket = rr.groupBy(*keys, "_b").agg(F.max("_ctx").alias("_ctx")).withColumn("_tag", F.lit(1))
-        markers = (lb.where(F.col("_b").isNotNull()).select(*keys, "_b").distinct()
+        markers = (lb.where(matchable).select(*keys, "_b").distinct()
                    .withColumn("_tag", F.lit(0)))
         w2 = (Window.partitionBy(*keys).orderBy("_b", "_tag")
               .rowsBetween(Window.unboundedPreceding, -1))

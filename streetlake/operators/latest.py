@@ -1,4 +1,4 @@
-"""Latest rows: one overall (top-1) or one per key, merged associatively."""
+"""The latest or first row of each key, merged associatively."""
 
 from __future__ import annotations
 
@@ -31,11 +31,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return out.select(*cols)
 
 
-def latest_row(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The single greatest row by ``order`` (each descending, NULL lowest); a top-1, not a full sort."""
-    return df.orderBy(*[F.col(c).desc_nulls_last() for c in order]).limit(1)
-
-
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                   payload: Sequence[str]) -> DataFrame:
     """One row per key: the row with the least ``order`` (NULL lowest)."""

@@ -8,7 +8,7 @@ the device in the match, devices sharing an instant pair with each other; the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streetlake.operators.joins import (
@@ -153,23 +153,61 @@ def latest_enriched(enriched: DataFrame) -> DataFrame:
 
 
 def latest_enriched_row(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The most recent reading of the enriched dataset across all devices."""
-    return latest_enriched(enrich_exact_time(spark, tables_dir))
+    """The most recent reading of the enriched dataset across all devices.
+
+    The enriched columns are those of the vehicle, then the weather, then the
+    emergency event, so the greatest row of an instant is made of the greatest
+    event of each feed: one row per feed and instant is enough.
+    """
+    v, w, e = _vwe(spark, tables_dir)
+    greatest = [_per_instant(v, F.max(F.struct(*[c for c in VEHICLE_COLUMNS if c != "timestamp"])).alias("v")),
+                _per_instant(w, F.max(F.struct("temperature", "weatherCondition")).alias("w")),
+                _per_instant(e, F.max(F.struct(F.col("type").alias("emergency"),
+                                               F.col("status").alias("emergencyStatus"))).alias("e"))]
+    j = greatest[0].join(greatest[1], "timestamp").join(greatest[2], "timestamp")
+    return j.orderBy(F.col("timestamp").desc()).limit(1).select("timestamp", "v.*", "w.*", "e.*").select(*ENRICHED_COLUMNS)
+
+
+def _per_instant(d: DataFrame, *aggregates: Column, by: tuple[str, ...] = ()) -> DataFrame:
+    """Aggregates per event time, and per the columns ``by``; rows without a time match nothing."""
+    return d.where(F.col("timestamp").isNotNull()).groupBy("timestamp", *by).agg(*aggregates)
 
 
 def speed_by_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Enriched readings, average speed and temperature per weather condition as sent."""
-    return (enrich_exact_time(spark, tables_dir).groupBy("weatherCondition")
-            .agg(F.count(F.lit(1)).alias("readings"), F.avg("speed").alias("avg_speed"),
-                 F.avg("temperature").alias("avg_temperature")))
+    """Enriched readings, average speed and temperature per weather condition as sent.
+
+    The enriched dataset has a row for every (vehicle, weather, emergency) triple of
+    an instant. Each feed is summed per instant first, and the sums are weighted by
+    the other feeds' counts, so the triples are never built.
+    """
+    v, w, e = _vwe(spark, tables_dir)
+    n = F.count(F.lit(1))
+    v = _per_instant(v, n.alias("v"), F.sum("speed").alias("speeds"), F.count("speed").alias("v_speed"))
+    w = _per_instant(w, n.alias("w"), F.sum("temperature").alias("temperatures"),
+                     F.count("temperature").alias("w_temperature"), by=("weatherCondition",))
+    e = _per_instant(e, n.alias("e"))
+    # Both averages weigh an event by the number of triples it is in.
+    return (w.join(v, "timestamp").join(e, "timestamp").groupBy("weatherCondition").agg(
+        F.sum(F.expr("v * w * e")).alias("readings"),
+        F.try_divide(F.sum(F.expr("speeds * w * e")), F.sum(F.expr("v_speed * w * e"))).alias("avg_speed"),
+        F.try_divide(F.sum(F.expr("temperatures * v * e")), F.sum(F.expr("w_temperature * v * e"))).alias("avg_temperature")))
 
 
 def incident_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Enriched readings taken during an Active emergency, per device and incident type."""
-    return (enrich_exact_time(spark, tables_dir).where(F.col("emergencyStatus") == "Active")
-            .groupBy("deviceId", "emergency")
-            .agg(F.count(F.lit(1)).alias("readings"), F.min("timestamp").alias("first_time"),
-                 F.max("timestamp").alias("last_time")))
+    """Enriched readings taken during an Active emergency, per device and incident type.
+
+    Events are counted per instant before the join, and the counts multiplied, so a
+    device meets each incident type of an instant once.
+    """
+    v, w, e = _vwe(spark, tables_dir)
+    n = F.count(F.lit(1))
+    v = _per_instant(v, n.alias("v"), by=("deviceId",))
+    w = _per_instant(w, n.alias("w"))
+    e = _per_instant(e.where(F.col("status") == "Active").withColumnRenamed("type", "emergency"), n.alias("e"),
+                     by=("emergency",))
+    return (v.join(e.join(w, "timestamp"), "timestamp").groupBy("deviceId", "emergency").agg(
+        F.sum(F.expr("v * w * e")).alias("readings"), F.min("timestamp").alias("first_time"),
+        F.max("timestamp").alias("last_time")))
 
 
 def daily_enriched_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Feed definitions, record readers and the JSON decoder."""
 
-from streetlake.sources.feeds import FEEDS, LOCATION_FEEDS, Feed, feed, feed_for_topic
-from streetlake.sources.records import RECORD_SCHEMA, read_records, read_record_stream, read_table
+from streetlake.sources.feeds import FEEDS, LOCATION_FEEDS, Feed, feed
+from streetlake.sources.records import RECORD_SCHEMA, read_records, read_record_stream
 from streetlake.sources.decode import decode, stored_rows
 
 __all__ = [
@@ -9,11 +9,9 @@ __all__ = [
     "LOCATION_FEEDS",
     "Feed",
     "feed",
-    "feed_for_topic",
     "RECORD_SCHEMA",
     "read_records",
     "read_record_stream",
-    "read_table",
     "decode",
     "stored_rows",
 ]

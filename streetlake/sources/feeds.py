@@ -76,10 +76,3 @@ def feed(name: str) -> Feed:
         if name in (f.name, f.topic, f.table, f.dataset):
             return f
     raise KeyError(f"unknown feed {name!r}")
-
-
-def feed_for_topic(topic: str) -> Feed:
-    for f in FEEDS:
-        if f.topic == topic:
-            return f
-    raise KeyError(f"unknown topic {topic!r}")

@@ -24,11 +24,6 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Batch read of one Parquet table ``<tables_dir>/<name>.parquet`` (file or folder)."""
-    return spark.read.parquet(table_path(tables_dir, name))
-
-
 def read_records(spark: SparkSession, tables_dir: str, feed: Feed) -> DataFrame:
     """Batch read of a feed's record table, with the fixed record schema (no inference)."""
     return spark.read.schema(RECORD_SCHEMA).parquet(table_path(tables_dir, feed.table)).select(*RECORD_COLUMNS)

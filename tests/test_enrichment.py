@@ -3,8 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 import model
+import recordgen
 from conftest import tables
 from streetlake.plans import enrichment as E
 
@@ -180,3 +182,51 @@ def test_unmatched_and_alignment(spark, folder):
         want.append(dict(deviceId=dev, **row))
     df = E.feed_alignment_by_device(spark, d)
     model.assert_frame(df, want)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_reports_on_the_enriched_dataset(spark, folder):
+    feeds = _feeds(folder)
+    rows = _exact(*feeds, False)
+    want = [dict(weatherCondition=k, readings=len(g), avg_speed=model.mean([r["speed"] for r in g]),
+                 avg_temperature=model.mean([r["temperature"] for r in g]))
+            for k, g in model.group(rows, lambda r: r["weatherCondition"]).items()]
+    model.assert_frame(E.speed_by_weather(spark, tables(folder)), want)
+
+    active = [r for r in rows if r["emergencyStatus"] == "Active"]
+    want = [dict(deviceId=k[0], emergency=k[1], readings=len(g), first_time=min(r["timestamp"] for r in g),
+                 last_time=max(r["timestamp"] for r in g))
+            for k, g in model.group(active, lambda r: (r["deviceId"], r["emergency"])).items()]
+    model.assert_frame(E.incident_exposure(spark, tables(folder)), want)
+
+    def low_high(g):
+        t = [r["temperature"] for r in g if r["temperature"] is not None]
+        return dict(min_temperature=min(t, default=None), max_temperature=max(t, default=None))
+
+    want = [dict(deviceId=k[0], day=k[1], readings=len(g), avg_speed=model.mean([r["speed"] for r in g]),
+                 rain_readings=sum(r["weatherCondition"] == "Rain" for r in g),
+                 active_emergency_readings=sum(r["emergencyStatus"] == "Active" for r in g), **low_high(g))
+            for k, g in model.group(_exact(*feeds, True), lambda r: (r["deviceId"], r["timestamp"].date())).items()]
+    model.assert_frame(E.daily_enriched_rollup(spark, tables(folder)), want)
+
+
+def test_reports_where_many_devices_share_instants(spark, tmp_path):
+    # Made-up events: 12 devices stamp the same 3 instants, with repeats and missing values.
+    def events(feed, n, **fields):
+        return [dict(id=f"{feed}{i}", deviceId=f"car-{i % 12}", timestamp=f"2026-03-02T08:0{i % 3}:00",
+                     **{k: v[i % len(v)] for k, v in fields.items()}) for i in range(n)]
+
+    made = {"vehicle": events("v", 60, speed=[10.0, None, 30.0, 55.5, 7.0]),
+            "weather": events("w", 35, temperature=[4.0, 5.0, None, 9.0], weatherCondition=["Rain", None, "Fog", "Rain", "Sunny"]),
+            "emergency": events("e", 25, type=["Fire", "None"], status=["Active", "Resolved", "Active"])}
+    for feed, rows in made.items():
+        recordgen.write_table(recordgen.event_records(spark, feed, rows), str(tmp_path), feed)
+    triples = E.enrich_exact_time(spark, str(tmp_path)).cache()
+    want = triples.groupBy("weatherCondition").agg(
+        F.count("*").alias("readings"), F.avg("speed").alias("avg_speed"), F.avg("temperature").alias("avg_temperature"))
+    model.assert_frame(E.speed_by_weather(spark, str(tmp_path)), [r.asDict() for r in want.collect()])
+    want = triples.where("emergencyStatus = 'Active'").groupBy("deviceId", "emergency").agg(
+        F.count("*").alias("readings"), F.min("timestamp").alias("first_time"), F.max("timestamp").alias("last_time"))
+    model.assert_frame(E.incident_exposure(spark, str(tmp_path)), [r.asDict() for r in want.collect()])
+    best = triples.orderBy(F.desc("timestamp"), *[F.desc_nulls_last(c) for c in ENRICHED if c != "timestamp"]).first()
+    assert E.latest_enriched_row(spark, str(tmp_path)).collect() == [best]
