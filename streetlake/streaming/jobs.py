@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from streetlake.session import configure, new_run_dir
+from streetlake.sources.feeds import FEEDS, feed
 from streetlake.sources.records import FileSource
-from streetlake.streaming.catalog import LAKE_DATASETS, catalog_columns, register_lake
-from streetlake.streaming.lake import Lake
-from streetlake.streaming.landing import run_city_streams
+from streetlake.streaming.catalog import catalog_columns, discover_tables, register_lake
+from streetlake.streaming.lake import await_all
+from streetlake.streaming.landing import land_enriched, land_feed, land_vehicle_by_day, new_lake, run_city_streams
 from streetlake.streaming.progress import progress_table
 
 # A lake query: per device and day, readings landed, enriched readings and the
@@ -28,8 +28,7 @@ FROM raw r LEFT JOIN enriched e ON r.deviceId = e.deviceId AND r.day = e.day
 
 
 def _landed_lake(spark: SparkSession, tables_dir: str, job: str):
-    configure(spark)
-    lake = Lake(new_run_dir(spark, job))
+    lake = new_lake(spark, job)
     queries = run_city_streams(spark, FileSource(tables_dir), lake, trigger=None)
     return lake, queries
 
@@ -45,8 +44,24 @@ def lake_sql_query(spark: SparkSession, tables_dir: str, sql: str = DEVICE_DAY_S
                    args: dict | None = None) -> DataFrame:
     """Land and register the lake, then run SQL over its tables in place."""
     lake, _ = _landed_lake(spark, tables_dir, "lake-sql")
-    register_lake(spark, lake, LAKE_DATASETS)
-    return spark.sql(sql, args=args) if args else spark.sql(sql)
+    register_lake(spark, lake)
+    before = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(lake.database)
+    try:
+        return spark.sql(sql, args=args) if args else spark.sql(sql)
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+
+
+def discover_lake_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land a lake with plain and partitioned datasets, then find and register its tables without a list of names."""
+    lake = new_lake(spark, "lake-discovery")
+    source = FileSource(tables_dir)
+    landings = [land_feed(spark, source, lake, f.name, trigger=None) for f in FEEDS if f.name != "vehicle"]
+    landings += [land_vehicle_by_day(spark, source, lake, trigger=None, name=feed("vehicle").dataset),
+                 land_enriched(spark, source, lake, trigger=None)]
+    await_all(spark, landings)
+    return discover_tables(spark, lake)
 
 
 def stream_progress_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,14 +17,19 @@ class Lake:
 
     The root is any Hadoop URI (``s3a://bucket/prefix``, ``hdfs://...``, a
     shared mount); checkpoints must sit on storage every executor and a
-    restarted driver can reach.
+    restarted driver can reach. ``database`` names the catalog database that the
+    lake's tables are registered in.
     """
 
     root: str
+    database: str = "default"
 
     def data(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/data/{name}"
 
+    def table(self, name: str) -> str:
+        return f"{self.database}.{name}"
+
     def checkpoint(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/checkpoints/{name}"
 

@@ -125,13 +125,15 @@ def dataset_rows(spark: SparkSession, lake: Lake, names) -> DataFrame:
 # Jobs over record tables in a folder: each run lands into a fresh folder under
 # the shared root, processes all available input once and returns what landed.
 
-def _run_lake(spark: SparkSession, job: str) -> Lake:
+def new_lake(spark: SparkSession, job: str) -> Lake:
+    """A lake of its own for one run of a job, with a database of its own."""
     configure(spark)
-    return Lake(new_run_dir(spark, job))
+    root = new_run_dir(spark, job)
+    return Lake(root, database=root.rpartition("/")[2].replace("-", "_"))
 
 
 def _land_one(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    lake = _run_lake(spark, f"land-{name}")
+    lake = new_lake(spark, f"land-{name}")
     q = land_feed(spark, FileSource(tables_dir), lake, name, trigger=None)
     await_all(spark, [q])
     return lake.read(spark, feed(name).dataset)
@@ -164,14 +166,14 @@ def land_emergency_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def land_enriched_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The enriched stream (exact event time, devices mixed) landed and read back."""
-    lake = _run_lake(spark, "land-enriched")
+    lake = new_lake(spark, "land-enriched")
     await_all(spark, [land_enriched(spark, FileSource(tables_dir), lake, trigger=None)])
     return lake.read(spark, ENRICHED_DATASET)
 
 
 def land_enriched_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The enriched stream matched on device and event time, landed and read back."""
-    lake = _run_lake(spark, "land-enriched-by-device")
+    lake = new_lake(spark, "land-enriched-by-device")
     await_all(spark, [land_enriched(spark, FileSource(tables_dir), lake, trigger=None, by_device=True,
                                     name="enriched_by_device")])
     return lake.read(spark, "enriched_by_device")
@@ -189,7 +191,7 @@ def land_vehicle_data_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The vehicle landing partitioned by event date, registered as a table and read through it."""
     from streetlake.streaming.catalog import register_dataset
 
-    lake = _run_lake(spark, "land-vehicle-by-day")
+    lake = new_lake(spark, "land-vehicle-by-day")
     await_all(spark, [land_vehicle_by_day(spark, FileSource(tables_dir), lake, trigger=None)])
     table = register_dataset(spark, lake, "vehicle_data_by_day", partitioned=True)
     return spark.table(table)
@@ -197,6 +199,6 @@ def land_vehicle_data_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def city_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run all six landings over the record tables; rows per landed dataset."""
-    lake = _run_lake(spark, "city-streams")
+    lake = new_lake(spark, "city-streams")
     run_city_streams(spark, FileSource(tables_dir), lake, trigger=None)
     return dataset_rows(spark, lake, [f.dataset for f in FEEDS] + [ENRICHED_DATASET])

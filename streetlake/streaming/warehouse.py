@@ -4,7 +4,8 @@ The enriched dataset is read as a file stream with the column types its catalog
 table declares; each micro-batch carries only files not loaded before (progress
 is in the load's own checkpoint). A batch is written into its own
 ``load_batch=<id>`` folder of the target, replacing that folder when the batch
-is replayed, so the target never holds a row twice.
+is replayed, so the target never holds a row twice. The target is a catalog table
+partitioned by ``load_batch``; each batch adds its partition.
 """
 
 from __future__ import annotations
@@ -12,44 +13,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetlake.session import configure, new_run_dir
+from streetlake.session import configure
 from streetlake.sources.feeds import ENRICHED_DATASET
 from streetlake.sources.records import FileSource
-from streetlake.streaming.catalog import register_dataset
+from streetlake.streaming.catalog import define_table, register_dataset
 from streetlake.streaming.lake import Lake, await_all, start_trigger
-from streetlake.streaming.landing import land_enriched
+from streetlake.streaming.landing import land_enriched, new_lake
 from streetlake.streaming.tables import BatchTable
 
 
-def load_warehouse(spark: SparkSession, lake: Lake, *, table: str = ENRICHED_DATASET,
-                   target: str | None = None, trigger: str | None = None,
-                   name: str = "warehouse_load"):
-    """Start the incremental load of catalog table ``table``'s files into ``target``."""
+WAREHOUSE_TABLE = "enriched_warehouse"
+
+
+def load_warehouse(spark: SparkSession, lake: Lake, *, target: str | None = None, trigger: str | None = None,
+                   name: str = WAREHOUSE_TABLE):
+    """Start the incremental load of the registered enriched dataset into the table ``name``.
+
+    ``target`` is the folder of the table's files; by default it lies in the lake.
+    """
     configure(spark)
-    target = target or lake.tables("enriched_warehouse")
-    schema = spark.table(table).schema
+    target = target or lake.tables(name)
+    schema = spark.table(lake.table(ENRICHED_DATASET)).schema
     source = spark.readStream.schema(schema).parquet(lake.data(ENRICHED_DATASET))
     out = BatchTable(target, column="load_batch")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         out.write(batch, batch_id)
+        if spark.catalog.tableExists(lake.table(name)):
+            spark.sql(f"ALTER TABLE {lake.table(name)} ADD IF NOT EXISTS PARTITION (load_batch = {int(batch_id)})")
+            spark.catalog.refreshTable(lake.table(name))
+        else:
+            define_table(spark, lake.table(name), target, partitioned=True)
 
     w = source.writeStream.foreachBatch(process).option("checkpointLocation", lake.checkpoint(name))
     return start_trigger(w, trigger).start()
 
 
-def read_warehouse(spark: SparkSession, target: str) -> DataFrame | None:
-    return BatchTable(target, column="load_batch").read(spark)
-
-
 def load_enriched_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the enriched stream, register it, load it into the warehouse table and read that back."""
-    configure(spark)
-    lake = Lake(new_run_dir(spark, "warehouse"))
+    lake = new_lake(spark, "warehouse")
     await_all(spark, [land_enriched(spark, FileSource(tables_dir), lake, trigger=None)])
     register_dataset(spark, lake, ENRICHED_DATASET)
-    target = lake.tables("enriched_warehouse")
-    await_all(spark, [load_warehouse(spark, lake, target=target)])
-    df = read_warehouse(spark, target)
-    cols = [c for c in spark.table(ENRICHED_DATASET).columns]
-    return df.select(*cols, F.col("load_batch").cast("bigint").alias("load_batch"))
+    await_all(spark, [load_warehouse(spark, lake)])
+    return spark.table(lake.table(WAREHOUSE_TABLE)).withColumn("load_batch", F.col("load_batch").cast("bigint"))
