@@ -36,12 +36,13 @@ MAX_SPEED_KMH = 250.0
 
 
 def speed_anomalies(vehicle: DataFrame, gps: DataFrame, *, iqr_factor: float = 3.0,
-                    min_readings: int = 20, gps_gap_kmh: float = 40.0) -> DataFrame:
+                    fleet_readings: int = 20, gps_gap_kmh: float = 40.0) -> DataFrame:
     """Readings whose speed is impossible, far from the device's usual range, or far from its GPS.
 
     Each device's median and inter-quartile range are learned from its own
-    readings (approximate percentiles, merged before the shuffle); devices with
-    fewer than ``min_readings`` fall back to the fleet's. A robust score
+    readings (approximate percentiles, merged before the shuffle) and averaged with
+    the fleet's, which weigh as much as ``fleet_readings`` readings: the fewer a
+    device has, the more it is judged as the fleet. A robust score
     ``(speed - median) / (IQR / 1.349)`` is reported for every flagged reading.
     """
     v = vehicle.where(F.col("deviceId").isNotNull() & F.col("speed").isNotNull())
@@ -54,9 +55,9 @@ def speed_anomalies(vehicle: DataFrame, gps: DataFrame, *, iqr_factor: float = 3
         F.col("deviceId").alias("g_dev"), F.col("timestamp").alias("g_ts")).agg(F.avg("speed").alias("gps_speed"))
     j = (v.join(device, "deviceId", "left")
          .join(g, (F.col("deviceId") == F.col("g_dev")) & (F.col("timestamp") == F.col("g_ts")), "left"))
-    own = F.col("n") >= min_readings
-    med = F.when(own, F.col("d_med")).otherwise(f_med)
-    iqr = F.when(own, F.col("d_q3") - F.col("d_q1")).otherwise(f_q3 - f_q1)
+    own = F.col("n") / (F.col("n") + fleet_readings)
+    med = own * F.col("d_med") + (1 - own) * f_med
+    iqr = own * (F.col("d_q3") - F.col("d_q1")) + (1 - own) * (f_q3 - f_q1)
     scale = F.greatest(iqr / 1.349, F.lit(1.0))
     score = (F.col("speed") - med) / scale
     reasons = F.array_compact(F.array(
@@ -67,7 +68,7 @@ def speed_anomalies(vehicle: DataFrame, gps: DataFrame, *, iqr_factor: float = 3
     ))
     out = j.select("partition", "offset", "deviceId", "timestamp", "speed", "gps_speed",
                    med.alias("median_speed"), iqr.alias("iqr_speed"), score.alias("score"),
-                   own.alias("own_profile"), reasons.alias("reasons"))
+                   own.alias("own_weight"), reasons.alias("reasons"))
     return out.where(F.size("reasons") > 0)
 
 

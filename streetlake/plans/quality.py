@@ -93,9 +93,9 @@ def quarantine(recs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def quarantine_malformed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records whose value cannot be decoded at all, kept as text for inspection."""
+    """Records whose value cannot be decoded at all, written as text to a quarantine table for inspection."""
     bad, _ = quarantine(all_records(spark, tables_dir))
-    return bad
+    return written(spark, bad, "quarantine")
 
 
 def _raw_schema(feed: Feed) -> T.StructType:

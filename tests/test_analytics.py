@@ -58,6 +58,16 @@ def test_speed_anomalies_flag_glitches(spark):
     assert out.where(F.size("reasons") == 0).count() == 0
 
 
+def test_usual_speeds_are_not_anomalies(spark):
+    # Made-up readings: a steady car and a slow bus, each with one speed unlike its own.
+    rows = [(0, i, "car-1", dt.datetime(2026, 3, 2, 8, i % 60, i // 60), 48.0 + i % 5) for i in range(300)]
+    rows += [(1, i, "bus-1", dt.datetime(2026, 3, 2, 9, i % 60, i // 60), 18.0 + i % 5) for i in range(300)]
+    rows += [(0, 900, "car-1", dt.datetime(2026, 3, 2, 10), 170.0), (1, 900, "bus-1", dt.datetime(2026, 3, 2, 10), 95.0)]
+    v = spark.createDataFrame(rows, "partition int, offset long, deviceId string, timestamp timestamp, speed double")
+    flagged = A.speed_anomalies(v, v.select("deviceId", "timestamp", "speed")).collect()
+    assert {(r.partition, r.offset) for r in flagged} == {(0, 900), (1, 900)}
+
+
 def test_hotspots_cover_every_incident(spark):
     d = tables("sf0.01")
     e = model.decoded(d, "emergency")
