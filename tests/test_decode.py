@@ -11,7 +11,6 @@ from streetlake.functions.text import is_json_object, utf8_text
 from streetlake.sources.decode import decode
 from streetlake.sources.encode import encode
 from streetlake.sources.feeds import feed
-from streetlake.sources.records import RECORD_SCHEMA
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
