@@ -7,8 +7,10 @@ Model. The next symbol depends on hashed features of the words before it: the la
 and skips over one and two words. Its class comes first, then the symbol within the class, each by a
 softmax over 64 choices, so a score needs 128 weights a feature instead of 4096.
 
-Training. A bounded sample is dealt to a fixed number of shards. In each round every shard improves the
-current weights by adaptive gradient steps, and their average becomes the next round's weights.
+Training. How often each feature meets each choice is counted over every training text; these counts set
+the starting weights. Then every text is learned from once, in rounds: a round's texts are dealt to shards
+of bounded size, as many as the texts need. Each shard improves the current weights by adaptive gradient
+steps, and their average becomes the next round's weights.
 
 Scoring. Tasks hold the counts of frequent words. The rest, few in each text, are joined by shuffling.
 """
@@ -35,7 +37,11 @@ FREQUENT = 1 << 19
 START = SIDE * SIDE
 PAIRS = 1 << 12
 END = -1  # id of the end of a text
-CHUNK = 4096
+CHUNK = 1024
+SHARD = 1 << 20  # symbols that one shard learns from, about
+PACK = 64  # texts in a row of symbols
+FIRST = 1 << 15  # marks a text's first symbol
+PIECE = 1 << 15  # cells of a table summed together
 
 
 class WordIds(dict):
@@ -132,11 +138,12 @@ class Weights:
 
     @staticmethod
     def log_softmax(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        x = table[rows[0]]
+        x = table.take(rows[0], axis=0)
         for r in rows[1:]:
-            x += table[r]
+            x += table.take(r, axis=0)
         x -= x.max(axis=1, keepdims=True)
-        return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+        x -= np.log(np.exp(x) @ np.ones(SIDE, np.float32))[:, None]
+        return x
 
     def log10(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Log probability of each symbol after those before it."""
@@ -149,7 +156,24 @@ class Weights:
             out[part] += self.log_softmax(self.members, for_member[:, part])[at, s % SIDE]
         return out / np.log(10)
 
-    def learn(self, symbols: np.ndarray, places: np.ndarray, rate: float, batch: int = 256) -> None:
+    @classmethod
+    def started(cls, counts: np.ndarray, blend: float = 0.5, smoothing: float = 5.0) -> Weights:
+        """Weights from the sums of ``feature_counts``.
+
+        A feature's weight for a choice is the logarithm of how much more often the two meet than they would if
+        the feature told nothing. ``blend`` shrinks it, because the features of a symbol tell partly the same.
+        """
+        w = cls()
+        c, m, of = np.split(counts.reshape(-1, SIDE), np.cumsum([len(w.classes), len(w.members)]))
+        usual = (c[0] + 0.5) / (c[0] + 0.5).sum()
+        within = (m[:SIDE] + 0.5) / (m[:SIDE] + 0.5).sum(axis=1, keepdims=True)
+        w.classes[0], w.members[:SIDE] = np.log(usual), np.log(within)
+        w.classes[1:] = blend * np.log((c[1:] + smoothing * usual) / ((c[1:].sum(axis=1, keepdims=True) + smoothing) * usual))
+        expected, least = of @ within, smoothing / SIDE
+        w.members[SIDE:] = blend * np.log((m[SIDE:] + least) / (expected + least))
+        return w
+
+    def learn(self, symbols: np.ndarray, places: np.ndarray, rate: float, batch: int = 4096) -> None:
         """One pass of adaptive gradient steps."""
         squares = [np.full(len(t), 1e-3, np.float32) for t in (self.classes, self.members)]
         features = self.features(symbols, places)
@@ -157,14 +181,19 @@ class Weights:
             s = symbols[i:i + batch]
             for table, square, rows, truth in zip((self.classes, self.members), squares, features, (s // SIDE, s % SIDE)):
                 rows = rows[:, i:i + batch]
-                error = np.exp(self.log_softmax(table, rows))
+                error = self.log_softmax(table, rows)
+                np.exp(error, out=error)
                 error[np.arange(len(s)), truth] -= 1
                 flat = rows.ravel()
-                order = np.argsort(flat, kind="stable")
-                touched, first = np.unique(flat[order], return_index=True)
-                gradient = np.add.reduceat(error[order % len(s)], first, axis=0)
-                square[touched] += (gradient * gradient).mean(axis=1)
-                table[touched] -= rate * gradient / np.sqrt(square[touched])[:, None]
+                order = np.argsort(flat.astype(np.uint16), kind="stable")
+                ranked = flat[order]
+                first = np.flatnonzero(np.diff(ranked, prepend=-1))
+                touched = ranked[first]
+                # Complex numbers add two neighbours at a time.
+                gradient = np.add.reduceat(error.view(np.complex64).take(order % len(s), axis=0), first, axis=0).view(np.float32)
+                square[touched] += np.einsum("ij,ij->i", gradient, gradient) / SIDE
+                gradient *= (rate / np.sqrt(square[touched]))[:, None]
+                table[touched] -= gradient
 
 
 def _flat(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -174,31 +203,86 @@ def _flat(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return ids, np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
-def train(docs: DataFrame, words: Vocabulary, *, texts: int = 6_000, shards: int = 6, rounds: int = 3, rate: float = 0.15) -> Weights:
-    """Weights from about ``texts`` texts, picked by a hash of the text; their number bounds every shard."""
-    share = min(1.0, texts / max(1, docs.count()))
-    order = F.xxhash64(F.coalesce("text", F.lit("")))
-    sample = docs.select("text", order.alias("order")).where(F.pmod(order, F.lit(1 << 30)) < int(share * (1 << 30)))
-    sample = saved(sample.withColumn("shard", F.pmod(F.shiftrightunsigned("order", 32), F.lit(shards))))
-    weights = Weights()
+def _symbols(docs: DataFrame, words: Vocabulary) -> DataFrame:
+    """``pack, symbols``: the symbols of all ``docs`` (``text``), a few texts to a row, numbered within a task."""
+    sent = docs.sparkSession.sparkContext.broadcast(words)
 
-    def average(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({c: [np.mean([np.frombuffer(t, np.float32) for t in rows[c]], axis=0).tobytes()] for c in rows})
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = 0
+        for batch in batches:
+            rows = []
+            for k in range(0, len(batch), PACK):
+                ids, places = _flat([WORDS.of(t.as_py()) for t in batch["text"].slice(k, PACK).cast(pa.binary())])
+                rows.append((sent.value.look_up(ids)[1] | np.where(places == 0, FIRST, 0)).astype(np.uint16).tobytes())
+            yield pa.record_batch([pa.array(range(pack, pack + len(rows)), pa.int64()), pa.array(rows, pa.binary())], names=["pack", "symbols"])
+            pack += len(rows)
+
+    return docs.select(F.col("text").cast("string")).mapInArrow(encode, "pack long, symbols binary")
+
+
+def _read(packs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols of rows of ``_symbols``, and each one's place in its text."""
+    marked = np.frombuffer(b"".join(packs), np.uint16).astype(np.int64)
+    at = np.arange(len(marked))
+    return marked & (FIRST - 1), at - np.maximum.accumulate(np.where(marked & FIRST, at, 0))
+
+
+def _pieces(table: np.ndarray) -> pa.RecordBatch:
+    parts = [table[i:i + PIECE].astype(np.float32).tobytes() for i in range(0, len(table), PIECE)]
+    return pa.record_batch([pa.array(range(len(parts)), pa.int64()), pa.array(parts, pa.binary())], names=["piece", "cells"])
 
+
+def _summed(pieces: DataFrame) -> tuple[np.ndarray, int]:
+    """The sum of all tasks' tables, added up piece by piece on executors, and how many there were."""
+    def add(rows: pd.DataFrame) -> pd.DataFrame:
+        total = np.zeros(len(rows["cells"].iloc[0]) // 4)
+        for cells in rows["cells"]:
+            total += np.frombuffer(cells, np.float32)
+        return pd.DataFrame({"piece": rows["piece"].iloc[:1], "cells": [total.astype(np.float32).tobytes()], "tables": [len(rows)]})
+
+    found = sorted(pieces.groupBy("piece").applyInPandas(add, "piece long, cells binary, tables long").collect())
+    return np.frombuffer(b"".join(r.cells for r in found), np.float32), found[0].tables if found else 0
+
+
+def feature_counts(coded: DataFrame) -> np.ndarray:
+    """How often each row of both weight tables meets each choice, then how often each hashed row of the second meets each class."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        w = Weights()
+        sizes = w.classes.size, w.members.size, w.members.size - SIDE * SIDE
+        totals = [np.zeros(n, np.int64) for n in sizes]
+        for batch in batches:
+            for pack in batch["symbols"]:
+                symbols, places = _read([pack.as_py()])
+                for_class, for_member = Weights.features(symbols, places)
+                of, member = symbols // SIDE, symbols % SIDE
+                for total, rows, choice in zip(totals, (for_class, for_member, for_member[1:] - SIDE), (of, member, of)):
+                    np.add.at(total, (rows * SIDE + choice).ravel(), 1)
+        yield _pieces(np.concatenate(totals))
+
+    return _summed(coded.mapInArrow(count, "piece long, cells binary"))[0]
+
+
+def train(docs: DataFrame, words: Vocabulary, *, rounds: int = 2, rate: float = 0.03) -> Weights:
+    """Weights from all ``docs`` (``text``): each text is counted, and learned from in one of the rounds."""
+    coded = saved(_symbols(docs, words))
+    shards = -(-words.tokens // SHARD)
+    counts = feature_counts(coded.coalesce(max(1, shards)))
+    weights = Weights.started(counts) if counts.any() else Weights()
     for k in range(rounds):
-        sent = sample.sparkSession.sparkContext.broadcast((weights.classes, weights.members))
-
-        def improve(rows: pd.DataFrame) -> pd.DataFrame:
-            own = Weights(*(t.copy() for t in sent.value))
-            ids, places = _flat([WORDS.of((t or "").encode()) for t in rows.sort_values(["order", "text"])["text"]])
-            own.learn(words.look_up(ids)[1], places, rate / (1 + k))
-            return pd.DataFrame({"classes": [own.classes.tobytes()], "members": [own.members.tobytes()]})
-
-        # One row a shard; only their average reaches the driver.
-        found = sample.groupBy("shard").applyInPandas(improve, "classes binary, members binary").groupBy().applyInPandas(
-            average, "classes binary, members binary").first()
-        if found:
-            weights = Weights(*(np.frombuffer(t, np.float32).reshape(-1, SIDE).copy() for t in found))
+        sent = coded.sparkSession.sparkContext.broadcast((weights.classes, weights.members))
+
+        def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            packs = [p for b in batches for p in b["symbols"].to_pylist()]
+            if packs:
+                own = Weights(*(t.copy() for t in sent.value))
+                own.learn(*_read(packs), rate / (1 + k))
+                yield _pieces(np.concatenate([own.classes.ravel(), own.members.ravel()]))
+
+        dealt = coded.where(F.col("pack") % rounds == k).repartition(max(1, -(-shards // rounds)))
+        total, tables = _summed(dealt.mapInArrow(improve, "piece long, cells binary"))
+        if tables:
+            classes, members = np.split((total / tables).reshape(-1, SIDE), [len(weights.classes)])
+            weights = Weights(classes.astype(np.float32), members.astype(np.float32))
         sent.unpersist()
     return weights
 

@@ -45,6 +45,15 @@ def test_probabilities_add_up_to_one():
     assert (10 ** p[:, 2]).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_word_pairs_of_few_texts_reach_the_score(spark):
+    # Made up for the test: each of 400 pairs is in 3 of 30,000 texts.
+    texts = [f"u{i} v{i}" for i in range(400)] * 3 + [f"some other text {i % 100}" for i in range(28_800)]
+    training = spark.createDataFrame([(t,) for t in texts], "text string")
+    docs = spark.createDataFrame([(i, f"u{i} v{i}") for i in range(400)] + [(1000 + i, f"u{i} v{(i + 7) % 400}") for i in range(400)], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in maxent.learn_and_score(docs, training).collect()}
+    assert np.mean([score[i] > score[1000 + i] + 0.3 for i in range(400)]) > 0.95
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 0), (1, None, 0), (None, "a b", 0), (2, "x " * 70_000, 0)], "doc_id long, text string, score int")
     got = {r.doc_id: r.n_tokens for r in maxent.learn_and_score(docs, docs).collect()}
