@@ -159,8 +159,9 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 def keep_identified(docs: DataFrame, least: float = 0.35) -> DataFrame:
     """The rows of ``docs``, unchanged, whose language is recognised with at least the score ``least``.
 
-    The limit is low on purpose: a clean text that mixes two languages stays.
+    The limit is low on purpose: a clean text that mixes two languages stays. Rows are matched by text, not by id.
     """
-    unclear = identify(docs, train(docs)).where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least))
-    unclear = saved(unclear.select(F.col("doc_id").alias("unclear_id")).distinct())
-    return docs.join(sized(unclear), docs["doc_id"].eqNullSafe(F.col("unclear_id")), "left_anti")
+    digest = F.xxhash64("text")
+    unclear = identify(docs.select(digest.alias("doc_id"), "text"), train(docs)).where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least))
+    unclear = saved(unclear.select(F.col("doc_id").alias("unclear_text")).distinct())
+    return docs.join(sized(unclear), digest == F.col("unclear_text"), "left_anti")

@@ -168,6 +168,11 @@ def judge(docs: DataFrame, *, min_words: int = 50, max_repeat_pct: int = 50, sha
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose text ``judge`` keeps; rows sharing an id share its verdict."""
-    rejected = saved(judge(docs).where(~F.col("kept")).select(F.col("doc_id").alias("rejected_id")).distinct())
-    return docs.join(sized(rejected), docs["doc_id"].eqNullSafe(F.col("rejected_id")), "left_anti")
+    """The rows of ``docs``, unchanged, whose text ``judge`` keeps.
+
+    A verdict follows from text, language and source alone, so rows are matched by these and not by id.
+    """
+    judged_by = F.xxhash64("text", F.isnull("lang"), "lang", F.isnull("source"), "source")
+    rejected = judge(docs.select(judged_by.alias("doc_id"), "text", *GROUP)).where(~F.col("kept"))
+    rejected = saved(rejected.select(F.col("doc_id").alias("rejected_key")).distinct())
+    return docs.join(sized(rejected), judged_by == F.col("rejected_key"), "left_anti")

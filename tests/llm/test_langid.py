@@ -34,3 +34,10 @@ def test_odd_rows(spark):
     one = langid.identify(docs, langid.train(docs.where("lang = 'en'"))).where("doc_id = 2").first()
     assert (one.lang_pred, one.score) == ("en", 1.0)
     assert langid.keep_identified(docs).columns == docs.columns
+
+
+def test_rows_that_share_an_id_are_kept_one_by_one(spark):
+    # Made up for the test.
+    rows = [(None, "the cat and the dog", "en"), (None, "123 !", "en"), (1, "der hund und die katze", "de"), (1, None, "de")]
+    kept = langid.keep_identified(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {rows[0][:2], rows[2][:2]}

@@ -59,6 +59,14 @@ def test_outliers_go_and_ordinary_texts_stay(spark):
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == kept
 
 
+def test_rows_that_share_an_id_are_kept_one_by_one(spark):
+    rnd = random.Random(4)
+    # Made up for the test: clean and junk texts without an id, and with the same id.
+    clean = [" ".join("".join(rnd.choice("abcdefghijkl") for _ in range(5)) for _ in range(100)) for _ in range(40)]
+    rows = [(None if i % 2 else 7, t, "en", None, "") for i, t in enumerate([*clean, "junk", "more junk"])]
+    assert sorted(r.text for r in quality.keep_good(spark.createDataFrame(rows, SCHEMA)).collect()) == sorted(clean)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert quality.judge(docs).count() == 0 and quality.keep_good(docs).count() == 0
