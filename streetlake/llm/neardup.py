@@ -175,6 +175,16 @@ def near_duplicates(docs: DataFrame, *, n_words: int = 5, percent: int = 80) ->
 
 
 def keep_one_each(docs: DataFrame, **settings: int) -> DataFrame:
-    """The rows of ``docs``, unchanged, without those that repeat another: one of each group stays."""
-    gone = near_duplicates(docs, **settings).where(~F.col("kept")).select(F.col("doc_id").alias("gone_id")).distinct()
-    return docs.join(sized(saved(gone)), docs["doc_id"] == F.col("gone_id"), "left_anti")
+    """The rows of ``docs``, unchanged, without those that repeat another: exactly one of each group stays.
+
+    It is the one with the smallest id. Every row is compared by a number of its own, written with it once,
+    so rows that repeat an id or have none are told apart.
+    """
+    rows = saved(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")))
+    found = near_duplicates(rows.select(F.col("number").alias("doc_id"), "row.text"), **settings)
+    repeats = saved(found.where(~F.col("kept")).select(F.col("doc_id").alias("member"), F.col("component_id").alias("of")))
+    groups = sized(saved(repeats.union(repeats.select("of", "of").distinct())))
+    members = saved(rows.select("number", "row.doc_id").join(groups, F.col("number") == F.col("member")).select("number", "doc_id", "of"))
+    stays = members.groupBy("of").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "number"))["number"].alias("stays"))
+    gone = members.join(sized(saved(stays)), "of").where("number != stays").select("number")
+    return rows.join(sized(saved(gone)), "number", "left_anti").select("row.*")

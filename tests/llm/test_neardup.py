@@ -70,3 +70,10 @@ def test_null_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b c"), (None, "a b c"), (5, "a b c")], "doc_id long, text string")
     assert all(r.kept for r in neardup.near_duplicates(docs).collect())
     assert neardup.near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    # Made up for the test: repeated rows, copies without an id, and an id with both a copy and a text of its own.
+    rows = [(1, "a b c d"), (1, "a b c d"), (None, "e f g h"), (None, "e f g h"), (3, "i j k l"), (5, "i j k l"), (5, "only here"), (None, "i j k l")]
+    kept = neardup.keep_one_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=lambda r: r[1]) == [(1, "a b c d"), (None, "e f g h"), (3, "i j k l"), (5, "only here")]
