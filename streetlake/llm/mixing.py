@@ -2,8 +2,8 @@
 
 Each source gets a mean repetition rate: its target share of the mixture over its share of the bytes.
 A document's number of copies is the Poisson distribution with that mean, inverted at a uniform number
-hashed from the document, so a rerun or a recomputed task makes the same copies. Copies are then spread
-over the whole output by a hash of their own.
+hashed from its id and text, so a rerun or a recomputed task makes the same copies. Rows equal in both are
+told apart by their place in the input. Copies are then spread over the whole output by a hash of their own.
 """
 
 from __future__ import annotations
@@ -48,16 +48,21 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, *, seed: int = 0, smo
 
     ``docs`` needs ``doc_id, text, source``; all its columns are returned, except any already named like
     the two new ones. ``mix_copy`` numbers a row's copies from 0; rows are sorted by ``mix_order`` in
-    each partition and dealt to partitions by it. A null source is a source. Rows that share an id and a
-    source get equally many copies. An empty table gives no rows.
+    each partition and dealt to partitions by it. A null source is a source. Each row gets a number
+    of copies of its own, also among rows that share an id or a text. An empty table gives no rows.
     """
     docs = docs.drop("mix_copy", "mix_order")
+    columns = docs.columns
     rates = repetition_rates(docs, weights, smoothing=smoothing, epochs=epochs).where("rate > 0")
     limits = saved(rates.select(F.col("source").alias("mix_source"), F.expr(_distribution("rate")).alias("mix_limits")))
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / F.lit(float(2**53))
+    docs = docs.select("*", F.xxhash64("doc_id", F.isnull("doc_id"), "text").alias("mix_key"), F.monotonically_increasing_id().alias("mix_place"))
+    repeated = saved(docs.groupBy("mix_key").count().where("count > 1").select(F.col("mix_key").alias("mix_repeated")))
+    place = F.when(F.col("mix_repeated").isNotNull(), F.col("mix_place"))
+    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "mix_key", place), 11) / F.lit(float(2**53))
     copies = F.size(F.filter("mix_limits", lambda p: p <= uniform))
-    rows = docs.join(sized(limits), F.col("source").eqNullSafe(F.col("mix_source"))).withColumn("mix_copies", copies)
+    rows = docs.join(sized(repeated), F.col("mix_key") == F.col("mix_repeated"), "left")
+    rows = rows.join(sized(limits), F.col("source").eqNullSafe(F.col("mix_source"))).withColumn("mix_copies", copies)
     rows = rows.where("mix_copies > 0").withColumn("mix_copy", F.explode(F.expr("sequence(0, mix_copies - 1)")))
-    rows = rows.withColumn("mix_order", F.xxhash64(F.lit(seed + 1), "doc_id", "mix_copy"))
-    return (rows.select(*docs.columns, "mix_copy", "mix_order")
+    rows = rows.withColumn("mix_order", F.xxhash64(F.lit(seed + 1), "mix_key", place, "mix_copy"))
+    return (rows.select(*columns, "mix_copy", "mix_order")
             .repartition("mix_order").sortWithinPartitions("mix_order"))

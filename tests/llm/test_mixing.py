@@ -33,3 +33,13 @@ def test_same_seed_same_mixture_in_random_order(spark):
     assert Counter(first) == Counter(ids(1)) != Counter(ids(2))
     assert sum(a < b for a, b in zip(first, first[1:]) if a and b) < 0.6 * len(first)
     assert mixing.mix(docs.limit(0)).count() == 0
+
+
+def test_rows_without_an_id_and_repeated_rows_are_drawn_one_by_one(spark):
+    for text in (lambda i: f"text {i:05}", lambda i: "same text"):
+        docs = spark.createDataFrame([(None, text(i), "a" if i % 2 else "b", "") for i in range(8_000)], SCHEMA)
+        weights = spark.createDataFrame([("a", 1.0), ("b", 3.0)], "source string, weight double")
+        found = mixing.mix(docs, weights).select("source", "mix_order").collect()
+        by_source = Counter(r.source for r in found)
+        assert by_source["a"] == pytest.approx(2_000, rel=0.1) and by_source["b"] == pytest.approx(6_000, rel=0.1)
+        assert len({r.mix_order for r in found}) == len(found)
