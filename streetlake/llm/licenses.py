@@ -26,6 +26,16 @@ NOTICES = {
     "MIT": "Released under the MIT License.",
 }
 
+# Title lines that usually stand above texts kept here without one.
+TITLES = {
+    "BSD-2-Clause": ["BSD 2-Clause License", "The 2-Clause BSD License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The 3-Clause BSD License", "New BSD License"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)"],
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)"],
+    "Zlib": ["zlib License", "The zlib License"],
+}
+TERMS_END = "END OF TERMS AND CONDITIONS"
+
 
 def canonical(text: Column) -> Column:
     """Lower-case words only, single spaces, no copyright lines, one spelling."""
@@ -40,9 +50,22 @@ def digest(text: Column) -> Column:
     return F.sha2(canonical(text), 256)
 
 
+def _forms(license: str, text: str) -> list[str]:
+    """The text with and without its title, and with and without the advice that follows its terms."""
+    terms, end, _ = text.partition(TERMS_END)
+    texts = [text, terms + end, terms] if end else [text]
+    if license in TITLES:
+        return [f"{title}\n\n{t}" for title in TITLES[license] for t in texts] + texts
+    return [t.strip().split("\n\n", 1)[1] for t in texts] + texts
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """``license, text``: the full texts kept beside this module, and common one-line notices."""
-    texts = [(p.stem, p.read_text()) for p in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))]
+    """``license, text``: the full texts kept beside this module in their usual forms, and common one-line notices.
+
+    A file is named by its licence; what follows a ``+`` tells apart two wordings of one.
+    """
+    files = sorted((Path(__file__).parent / "license_texts").glob("*.txt"))
+    texts = [(name, t) for p in files for name in [p.stem.split("+")[0]] for t in _forms(name, p.read_text())]
     return spark.createDataFrame([*texts, *NOTICES.items()], "license string, text string")
 
 

@@ -1,3 +1,4 @@
+from pathlib import Path
 from textwrap import fill
 
 from conftest import tables
@@ -24,3 +25,16 @@ def test_entire_texts_in_other_spelling(spark):
     assert got == {1: ("MIT", []), 2: (None, []), 3: ("Zlib", []), 4: (None, []), 5: (None, []), 6: (None, []),
                    None: ("ISC", []), 7: (None, ["MIT"])}
     assert licenses.scan(spark.createDataFrame([], "doc_id long, text string"), licenses.known_licenses(spark)).count() == 0
+
+
+def test_license_files_with_and_without_title(spark):
+    text = {p.stem: p.read_text() for p in (Path(licenses.__file__).parent / "license_texts").glob("*.txt")}
+    # Made up for the test: the copyright lines.
+    files = [("MIT", "MIT License\n\nCopyright (c) 2020 Some One\n\n" + text["MIT"]),
+             ("BSD-3-Clause", "BSD 3-Clause License\n\nCopyright (c) 2020, Some One\nAll rights reserved.\n\n" + text["BSD-3-Clause"]),
+             ("Apache-2.0", text["Apache-2.0"]), ("Apache-2.0", text["Apache-2.0"].split("APPENDIX:")[0]),
+             ("GPL-3.0", text["GPL-3.0"]), ("GPL-2.0", text["GPL-2.0"].split("How to Apply")[0]), ("LGPL-2.1", text["LGPL-2.1"]),
+             ("MPL-2.0", text["MPL-2.0"].split("\n\n", 1)[1])]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(files)], "doc_id long, text string")
+    got = {r.doc_id: r.license for r in licenses.scan(docs, licenses.known_licenses(spark)).collect()}
+    assert got == {i: name for i, (name, _) in enumerate(files)}
