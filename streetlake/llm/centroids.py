@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from streetlake.session import written
 
-BLOCK = 1024
+BLOCK = 64  # vectors in a row of blocks; small, since tasks get thousands of rows at once
 CURVE_AXES, CURVE_BITS = 8, 8
 # Components are held within this bound, so that the distance of 64 components fits into a long.
 LARGEST = 1 << 27
@@ -76,7 +76,7 @@ def nearest(vectors: np.ndarray, centroids: np.ndarray) -> tuple[np.ndarray, np.
         v, c = vectors.astype(np.float64), centroids.astype(np.float64)
         distances = (v ** 2).sum(axis=1)[:, None] - 2 * v @ c.T + (c ** 2).sum(axis=1)
     else:
-        distances = np.stack([((vectors - c) ** 2).sum(axis=1) for c in centroids], axis=1)
+        distances = np.stack([((vectors.astype(np.int64) - c) ** 2).sum(axis=1) for c in centroids], axis=1)
     best = distances.argmin(axis=1)
     return best, distances[np.arange(len(vectors)), best].astype(np.int64)
 
@@ -110,8 +110,12 @@ def _blocks(vectors: DataFrame, centroids: np.ndarray, size: int, scale: int) ->
     return placed.repartitionByRange("place", "vec_id").sortWithinPartitions("place", "vec_id").mapInArrow(build, BLOCK_SCHEMA)
 
 
-def _read(block: dict, size: int) -> np.ndarray:
-    return np.frombuffer(block["vectors"], np.int32).reshape(-1, size).astype(np.int64)
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Ids, vectors, lower and upper corner and sum of one block after another."""
+    for batch in batches:
+        for ids, vectors, low, high, total in zip(*(batch[c] for c in ("ids", "vectors", "low", "high", "total"))):
+            low, high, total = (np.frombuffer(x.as_buffer(), np.int64) for x in (low, high, total))
+            yield ids.values, np.frombuffer(vectors.as_buffer(), np.int32).reshape(-1, len(low)), low, high, total
 
 
 def _moved(blocks: DataFrame, centroids: np.ndarray) -> np.ndarray:
@@ -120,18 +124,15 @@ def _moved(blocks: DataFrame, centroids: np.ndarray) -> np.ndarray:
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((k, size + 1), np.int64)
-        for batch in batches:
-            for block in batch.to_pylist():
-                low, high, total = (np.frombuffer(block[c], np.int64) for c in ("low", "high", "total"))
-                near = candidates(low, high, centroids)
-                if len(near) == 1:
-                    totals[near[0]] += np.append(total, len(block["ids"]))
-                    continue
-                vectors = _read(block, size)
-                best = nearest(vectors, centroids[near])[0]
-                for i, c in enumerate(near):
-                    own = vectors[best == i]
-                    totals[c] += np.append(own.sum(axis=0), len(own))
+        for ids, vectors, low, high, total in _read(batches):
+            near = candidates(low, high, centroids)
+            if len(near) == 1:
+                totals[near[0]] += np.append(total, len(ids))
+                continue
+            best = nearest(vectors, centroids[near])[0]
+            for i, c in enumerate(near):
+                own = vectors[best == i]
+                totals[c] += np.append(own.sum(axis=0, dtype=np.int64), len(own))
         at = np.indices(totals.shape).reshape(2, -1)
         yield pa.record_batch([*map(pa.array, at), pa.array(totals.ravel())], names=["cluster", "component", "total"])
 
@@ -165,12 +166,10 @@ def cluster(vectors: DataFrame, *, k: int = 8, size: int = 64, scale: int = 1024
         centroids = _moved(blocks, centroids)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in batch.to_pylist():
-                near = candidates(np.frombuffer(block["low"], np.int64), np.frombuffer(block["high"], np.int64), centroids)
-                best, distances = nearest(_read(block, size), centroids[near])
-                yield pa.record_batch([pa.array(block["ids"], pa.int64()), pa.array(near[best].astype(np.int32)), pa.array(distances)],
-                                      names=["vec_id", "cluster", "distance"])
+        for ids, vectors, low, high, _ in _read(batches):
+            near = candidates(low, high, centroids)
+            best, distances = nearest(vectors, centroids[near])
+            yield pa.record_batch([ids, pa.array(near[best].astype(np.int32)), pa.array(distances)], names=["vec_id", "cluster", "distance"])
 
     found = written(spark, blocks.mapInArrow(assign, "vec_id long, cluster int, distance long"), "vector-clusters")
     inertia = {r.cluster: r.n for r in found.groupBy("cluster").agg(F.sum("distance").alias("n")).collect()}

@@ -11,7 +11,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetlake.llm import fingerprint, langid, licenses, maxent, mixing, neardup, packing, quality, tokencount, urls
+from streetlake.llm import (
+    centroids,
+    decontaminate,
+    divergence,
+    fingerprint,
+    langid,
+    licenses,
+    maxent,
+    mixing,
+    neardup,
+    packing,
+    quality,
+    tokencount,
+    urls,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -92,3 +106,18 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = maxent.learn_and_score(docs, docs.where(_fold(5) != 1))
     return found.withColumn("held_out", _fold(5) == 1).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far every source's wording lies from its language's other sources, and the terms it uses more than its language."""
+    return divergence.audit(_table(spark, tables_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest of eight centroids for every complete embedding, after ten rounds."""
+    return centroids.cluster(_table(spark, tables_dir, "embeddings"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document repeats ten or more words in a row of a benchmark item."""
+    return decontaminate.contamination(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))

@@ -33,7 +33,7 @@ def _cluster(rows, k=8, rounds=10):
                   for (i, _), (d, c) in zip(kept, found))
 
 
-@pytest.mark.parametrize("folder,block", [("odd", 16), ("sf0.01", 1024)])
+@pytest.mark.parametrize("folder,block", [("odd", 16), ("sf0.01", 64)])
 def test_clusters_match_exhaustive_comparison(spark, monkeypatch, folder, block):
     monkeypatch.setattr(centroids, "BLOCK", block)
     vectors = spark.read.parquet(tables(folder) + "/embeddings.parquet")
