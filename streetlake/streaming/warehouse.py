@@ -10,6 +10,8 @@ partitioned by ``load_batch``; each batch adds its partition.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,15 +28,19 @@ WAREHOUSE_TABLE = "enriched_warehouse"
 
 
 def load_warehouse(spark: SparkSession, lake: Lake, *, target: str | None = None, trigger: str | None = None,
-                   name: str = WAREHOUSE_TABLE):
-    """Start the incremental load of the registered enriched dataset into the table ``name``.
+                   name: str = WAREHOUSE_TABLE, dataset: str = ENRICHED_DATASET, max_files: int | None = None,
+                   on_load: Callable[[DataFrame], None] | None = None):
+    """Start the incremental load of a registered enriched dataset into the table ``name``.
 
-    ``target`` is the folder of the table's files; by default it lies in the lake.
+    ``target`` is the folder of the table's files; by default it lies in the lake. A load takes at most ``max_files``
+    landed files. ``on_load`` is called with a load's rows once the table has them; a load that fails before
+    it returns is repeated, and so is the call.
     """
     configure(spark)
     target = target or lake.tables(name)
-    schema = spark.table(lake.table(ENRICHED_DATASET)).schema
-    source = spark.readStream.schema(schema).parquet(lake.data(ENRICHED_DATASET))
+    schema = spark.table(lake.table(dataset)).schema
+    reader = spark.readStream.schema(schema)
+    source = (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(lake.data(dataset))
     out = BatchTable(target, column="load_batch")
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -44,6 +50,8 @@ def load_warehouse(spark: SparkSession, lake: Lake, *, target: str | None = None
             spark.catalog.refreshTable(lake.table(name))
         else:
             define_table(spark, lake.table(name), target, partitioned=True)
+        if on_load:
+            on_load(batch)
 
     w = source.writeStream.foreachBatch(process).option("checkpointLocation", lake.checkpoint(name))
     return start_trigger(w, trigger).start()
