@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,3 +55,24 @@ def strict_timestamp(text: Column) -> Column:
         text.rlike(EVENT_TIME_PATTERN),
         F.try_to_timestamp(text, F.lit(EVENT_TIME_FORMAT)),
     )
+
+
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+
+
+def numbers_as_text(text: Column, fields: Iterable[str]) -> Column:
+    """A JSON object with the numbers of ``fields`` in quotes, so that they are read exactly as written."""
+    keys = "|".join(fields)
+    quoted = F.regexp_replace(text, rf'("(?:{keys})"\s*:\s*)({_NUMBER})(?=\s*[,}}])', '$1"$2"')
+    return F.when(text.rlike(rf'"(?:{keys})"\s*:\s*[-0-9]'), quoted).otherwise(text)
+
+
+def only_text(text: Column, fields: Iterable[str]) -> Column:
+    """A JSON object in which ``fields`` hold text, or numbers as written, and nothing else.
+
+    Spark reads any JSON value into a text column. Here a true, false, array or object of one of the fields gets another
+    key, so that the field is absent. Few records need it, and only those are changed.
+    """
+    keys = "|".join(fields)
+    renamed = F.regexp_replace(numbers_as_text(text, fields), rf'"({keys})"(\s*:\s*[\[{{tf])', '"$1 "$2')
+    return F.when(text.rlike(rf'"(?:{keys})"\s*:\s*[^"\sn]'), renamed).otherwise(text)

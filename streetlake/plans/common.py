@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from streetlake.session import configure
@@ -19,9 +21,9 @@ def records(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def rows(spark: SparkSession, tables_dir: str, name: str, *, keep=("topic", "partition", "offset"),
-         coordinates: bool = True, location: bool = False) -> DataFrame:
+         coordinates: bool = True, location: bool = False, fields: Collection[str] | None = None) -> DataFrame:
     """Decoded rows of one feed (see ``streetlake.sources.decode.decode``)."""
     configure(spark)
     f = feed(name)
     return decode(read_records(spark, tables_dir, f), f, keep=keep,
-                  coordinates=coordinates, location=location)
+                  coordinates=coordinates, location=location, fields=fields)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streetlake.functions.geo import format_location as location_text
-from streetlake.functions.text import is_json_object, strict_timestamp, utf8_text
+from streetlake.functions.text import is_json_object, numbers_as_text, strict_timestamp, utf8_text
 from streetlake.functions.timecols import seconds_between
 from streetlake.operators.latest import first_per_key
 from streetlake.operators.sequences import prior_max
@@ -108,12 +108,12 @@ def type_violations(recs: DataFrame, feed: Feed) -> DataFrame:
     objects = recs.where(F.col("value").isNotNull() & is_json_object(text))
     staged = objects.select(
         "topic", "partition", "offset",
-        F.from_json(text, _raw_schema(feed), {"mode": "PERMISSIVE"}).alias("_raw"),
+        F.from_json(numbers_as_text(text, feed.field_names), _raw_schema(feed), {"mode": "PERMISSIVE"}).alias("_raw"),
         event_struct(F.col("value"), feed).alias("_typed"))
     checks = []
     for name, dtype in feed.fields:
         if isinstance(dtype, T.StringType):
-            continue  # a string field takes any string or number as text
+            continue  # text has no format to violate
         raw = F.col(f"_raw.{name}")
         typed = F.col(f"_typed.{name}")
         if isinstance(dtype, T.TimestampType):
@@ -168,7 +168,7 @@ def _decoded_all(spark: SparkSession, tables_dir: str, keep, extra=None) -> Data
         recs = records(spark, tables_dir, f.name)
         if extra:
             recs = extra(recs)
-        d = decode(recs, f, keep=keep, coordinates=f.has_location)
+        d = decode(recs, f, keep=keep, coordinates=f.has_location, fields=("deviceId", "timestamp", "location"))
         bad_loc = ((F.col("latitude").isNull() | F.col("longitude").isNull()) if f.has_location
                    else F.lit(None).cast("boolean"))
         parts.append(d.select(*[("record_time" if c == "timestamp" else c) for c in keep], "deviceId",

@@ -127,3 +127,14 @@ def test_coordinates_are_decimal_numbers(spark):
     df = spark.createDataFrame([(k,) for k in given], "location string")
     got = {r.location: (r.a, r.b) for r in df.select("location", latitude_of(F.col("location")).alias("a"), longitude_of(F.col("location")).alias("b")).collect()}
     assert got == given
+
+
+def test_text_fields_take_text_and_numbers_as_written(spark):
+    # Made up for the test: values of other types, also nested ones and text that looks like a field.
+    given = {'{"deviceId":true}': None, '{"deviceId": [1]}': None, '{"deviceId":{"id":"x"}}': None, '{"deviceId":1.50}': "1.50", '{"deviceId" : -1e3 }': "-1e3",
+             '{"deviceId":null}': None, '{"deviceId":"true"}': "true", '{"deviceId":"[1]","id":false}': "[1]", '{"deviceId":01}': None,
+             '{"description":"say \\"deviceId\\": 5","deviceId":"a"}': "a", '{"_meta":{"deviceId":7},"deviceId":"b"}': "b"}
+    records = spark.createDataFrame([(i, v.encode()) for i, v in enumerate(given)], "offset long, value binary")
+    for fields in (None, ("deviceId",)):
+        got = decode(records, feed("emergency"), keep=("offset",), fields=fields).orderBy("offset").collect()
+        assert [r.deviceId for r in got] == list(given.values())
