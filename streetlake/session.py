@@ -72,3 +72,15 @@ def written(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     path = f"{new_run_dir(spark, job)}/rows"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, for plans that loop over a small table.
+
+    A lost executor re-reads the files instead of repeating the work. Spark removes them once
+    nothing refers to them if ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(shared_root(df.sparkSession))
+    return df.checkpoint()
