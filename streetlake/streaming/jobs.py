@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from streetlake.session import new_run_dir
 from streetlake.sources.feeds import FEEDS, feed
 from streetlake.sources.records import FileSource
 from streetlake.streaming.catalog import catalog_columns, discover_tables, register_lake
 from streetlake.streaming.lake import await_all
 from streetlake.streaming.landing import land_enriched, land_feed, land_vehicle_by_day, new_lake, run_city_streams
-from streetlake.streaming.progress import progress_table
+from streetlake.streaming.progress import logged_progress
 
 # A lake query: per device and day, readings landed, enriched readings and the
 # share taken in rain, joining the raw vehicle table to the enriched one.
@@ -65,6 +66,7 @@ def discover_lake_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_progress_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per micro-batch input rows, rates, state size and watermark drops of the six landings."""
-    _, queries = _landed_lake(spark, tables_dir, "stream-progress")
-    return progress_table(spark, queries)
+    """Per micro-batch input rows, rates, state size and watermark drops of the six landings, logged as batches end."""
+    with logged_progress(spark, f"{new_run_dir(spark, 'stream-progress')}/batches") as log:
+        _, queries = _landed_lake(spark, tables_dir, "stream-progress")
+        return log.read(queries)
