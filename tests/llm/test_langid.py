@@ -1,3 +1,6 @@
+import random
+import string
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -41,3 +44,24 @@ def test_rows_that_share_an_id_are_kept_one_by_one(spark):
     rows = [(None, "the cat and the dog", "en"), (None, "123 !", "en"), (1, "der hund und die katze", "de"), (1, None, "de")]
     kept = langid.keep_identified(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     assert {(r.doc_id, r.text) for r in kept.collect()} == {rows[0][:2], rows[2][:2]}
+
+
+def test_unknown_languages_go_and_mixed_texts_stay(spark):
+    docs = spark.read.parquet(tables("sf0.01") + "/documents.parquet").select("doc_id", "text", "lang")
+    rnd = random.Random(3)
+    clean = {lang: " ".join(r.text for r in docs.where(f"lang = '{lang}' AND length(text) BETWEEN 800 AND 3000").orderBy("doc_id").limit(2).collect())
+             for lang in ("en", "fr")}
+    # Made up for the test.
+    unknown = ["Kesällä päivät ovat pitkiä ja talvella lumi peittää maan. Monet ihmiset viettävät aikaa mökillä järven rannalla, saunovat ja uivat. " * 3,
+               "Летом дни длинные, а зимой снег покрывает землю. Люди проводят время на берегу озера и собирают ягоды в лесу. " * 3,
+               " ".join("".join(rnd.choices(string.ascii_lowercase, k=rnd.randint(2, 9))) for _ in range(200))]
+    given = unknown + [clean["en"][:700] + " " + clean["fr"][:700], clean["en"], clean["fr"]]
+    kept = langid.keep_identified(docs.union(spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(given)], docs.schema)))
+    assert {r.doc_id for r in kept.where("doc_id < 0").collect()} == {-4, -5, -6}
+
+
+def test_a_common_text_is_fitted_once(spark):
+    # Made up for the test: one text makes up most of the table.
+    docs = spark.createDataFrame([("the same text again", "en")] * 3000 + [(f"der text {i}", "de") for i in range(50)], "text string, lang string")
+    model = langid.train(docs, texts_per_language=5000)
+    assert model.predict("the same text")[0] == "en" and model.predict("der text")[0] == "de"
