@@ -73,17 +73,19 @@ def scan(docs: DataFrame, known: DataFrame) -> DataFrame:
     """``doc_id, license, notices`` for every row of ``docs`` (``doc_id, text``).
 
     ``license`` is the known licence that the entire text is, else null; ``notices`` holds the sorted
-    licences that single lines of the text are. Null, empty and wordless texts match nothing. Rows that
-    share an id share their findings. Of several names for one text the first in order is given.
+    licences that single lines of the text are. Null, empty and wordless texts match nothing. Findings
+    belong to a text, so rows that share an id, or have none, get their own. Of several names for one text the first in
+    order is given.
     """
     texts = known.where(canonical(F.col("text")) != "").groupBy(digest(F.col("text")).alias("digest")).agg(F.min("license").alias("found"))
     texts = sized(saved(texts))
     # A line needs a letter or digit to be looked up; most texts are not one line, so the whole comes first.
-    units = docs.select("doc_id", F.posexplode(F.concat(F.array("text"), F.split("text", "\n"))).alias("at", "unit"))
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("key"))
+    units = docs.select("key", F.posexplode(F.concat(F.array("text"), F.split("text", "\n"))).alias("at", "unit"))
     hits = (units.where(F.col("unit").rlike(r"[\p{L}\p{N}]")).withColumn("digest", digest(F.col("unit"))).join(texts, "digest")
-            .groupBy(F.col("doc_id").alias("hit_id"))
+            .groupBy("key")
             .agg(F.min(F.when(F.col("at") == 0, F.col("found"))).alias("license"),
                  F.array_sort(F.collect_set(F.when(F.col("at") > 0, F.col("found")))).alias("notices")))
     hits = sized(saved(hits))
-    return docs.select("doc_id").join(hits, F.col("doc_id").eqNullSafe(F.col("hit_id")), "left").select(
+    return docs.select("doc_id", "key").join(hits, "key", "left").select(
         "doc_id", "license", F.coalesce("notices", F.array().cast("array<string>")).alias("notices"))

@@ -38,3 +38,11 @@ def test_license_files_with_and_without_title(spark):
     docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(files)], "doc_id long, text string")
     got = {r.doc_id: r.license for r in licenses.scan(docs, licenses.known_licenses(spark)).collect()}
     assert got == {i: name for i, (name, _) in enumerate(files)}
+
+
+def test_rows_that_share_an_id_get_their_own_findings(spark):
+    known = licenses.known_licenses(spark)
+    isc = known.where("license = 'ISC'").first().text
+    rows = [(None, isc), (None, "something else"), (None, None), (1, isc), (1, "x")]  # made up for the test
+    got = licenses.scan(spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS key"), known).collect()
+    assert sorted(((r.doc_id, r.license) for r in got), key=str) == sorted([(None, "ISC"), (None, None), (None, None), (1, "ISC"), (1, None)], key=str)
