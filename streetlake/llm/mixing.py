@@ -52,10 +52,10 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, *, seed: int = 0, smo
     of copies of its own, also among rows that share an id or a text. An empty table gives no rows.
     """
     docs = docs.drop("mix_copy", "mix_order")
-    columns = docs.columns
     rates = repetition_rates(docs, weights, smoothing=smoothing, epochs=epochs).where("rate > 0")
     limits = saved(rates.select(F.col("source").alias("mix_source"), F.expr(_distribution("rate")).alias("mix_limits")))
-    docs = docs.select("*", F.xxhash64("doc_id", F.isnull("doc_id"), "text").alias("mix_key"), F.monotonically_increasing_id().alias("mix_place"))
+    # Whole rows travel as one column, so that none of theirs can clash with those added here.
+    docs = docs.select(F.struct("*").alias("given"), "source", F.xxhash64("doc_id", F.isnull("doc_id"), "text").alias("mix_key"), F.monotonically_increasing_id().alias("mix_place"))
     repeated = saved(docs.groupBy("mix_key").count().where("count > 1").select(F.col("mix_key").alias("mix_repeated")))
     place = F.when(F.col("mix_repeated").isNotNull(), F.col("mix_place"))
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "mix_key", place), 11) / F.lit(float(2**53))
@@ -64,5 +64,5 @@ def mix(docs: DataFrame, weights: DataFrame | None = None, *, seed: int = 0, smo
     rows = rows.join(sized(limits), F.col("source").eqNullSafe(F.col("mix_source"))).withColumn("mix_copies", copies)
     rows = rows.where("mix_copies > 0").withColumn("mix_copy", F.explode(F.expr("sequence(0, mix_copies - 1)")))
     rows = rows.withColumn("mix_order", F.xxhash64(F.lit(seed + 1), "mix_key", place, "mix_copy"))
-    return (rows.select(*columns, "mix_copy", "mix_order")
+    return (rows.select("given.*", "mix_copy", "mix_order")
             .repartition("mix_order").sortWithinPartitions("mix_order"))

@@ -43,3 +43,12 @@ def test_rows_without_an_id_and_repeated_rows_are_drawn_one_by_one(spark):
         by_source = Counter(r.source for r in found)
         assert by_source["a"] == pytest.approx(2_000, rel=0.1) and by_source["b"] == pytest.approx(6_000, rel=0.1)
         assert len({r.mix_order for r in found}) == len(found)
+
+
+def test_columns_of_any_name_come_back(spark):
+    names = ["mix_key", "mix_place", "mix_source", "mix_limits", "mix_repeated", "mix_copies", "given", "size", "weight", "rate"]
+    docs = spark.createDataFrame([(i, f"text {i}", "a") for i in range(50)], "doc_id long, text string, source string").selectExpr(
+        "*", *[f"doc_id + {k} AS {n}" for k, n in enumerate(names)])
+    mixed = mixing.mix(docs)
+    assert mixed.columns == [*docs.columns, "mix_copy", "mix_order"]
+    assert all(r[n] == r.doc_id + k for r in mixed.collect() for k, n in enumerate(names))
