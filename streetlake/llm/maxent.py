@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streetlake.llm.frames import saved
-from streetlake.llm.hashing import CACHED, MULTIPLIER, mixed
+from streetlake.llm.hashing import MULTIPLIER, mixed
 
 SIDE = 64  # classes, and symbols in each
 ENDINGS = 2 * SIDE
@@ -40,30 +40,53 @@ END = -1  # id of the end of a text
 CHUNK = 1024
 SHARD = 1 << 20  # symbols that one shard learns from, about
 PACK = 64  # texts in a row of symbols
+PLAIN_BYTES = 1 << 18  # of text hashed at a time, about
 FIRST = 1 << 15  # marks a text's first symbol
 PIECE = 1 << 15  # cells of a table summed together
-
-
-class WordIds(dict):
-    """Word to a 64-bit id whose lowest bits tell its ending."""
-
-    def __missing__(self, word: bytes) -> int:
-        h = xxhash.xxh3_64_intdigest(word) & ~(ENDINGS - 1) | xxhash.xxh3_64_intdigest(word[-3:]) & (ENDINGS - 1)
-        h = self[word] = h - (1 << 64) if h >> 63 else h
-        return h
-
-    def of(self, text: bytes | None) -> np.ndarray:
-        """Ids of a text's words, A-Z lower-cased, and of its end."""
-        if len(self) > CACHED:
-            self.clear()
-        words = (text or b"").lower().split()
-        ids = np.empty(len(words) + 1, np.int64)
-        ids[:-1] = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        ids[-1] = END
-        return ids
-
-
-WORDS = WordIds()
+TOGETHER = 64  # tasks whose tables one task sums
+
+
+# A-Z lower-cased, and all white space between words as spaces.
+PLAIN = bytes(32 if b in b" \t\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
+LETTERS = 64
+LETTER_WEIGHTS = mixed(np.arange(1, LETTERS + 1, dtype=np.uint64) * MULTIPLIER) | np.uint64(1)
+
+
+def _hashed(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Start and 64-bit id of every word of a ``PLAIN`` text; an id's lowest bits tell the word's ending."""
+    data = np.frombuffer(text, np.uint8)
+    inside = data != 32
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    starts = np.flatnonzero(begins)
+    if not len(starts):
+        return starts, starts
+    at = np.arange(len(data))
+    place = np.minimum(at - np.maximum.accumulate(np.where(begins, at, 0)), LETTERS - 1)
+    ids = np.add.reduceat((data + np.uint64(1)) * LETTER_WEIGHTS[place] * inside, starts)
+    sizes = np.add.reduceat(inside.astype(np.int64), starts)
+    for k in np.flatnonzero(sizes > LETTERS):
+        ids[k] = xxhash.xxh3_64_intdigest(text[starts[k]:starts[k] + sizes[k]])
+    last = starts + sizes - 1
+    ending = sum((data[np.maximum(last - k, 0)].astype(np.uint64) + np.uint64(1)) * (sizes > k) << np.uint64(9 * k) for k in range(3))
+    low = np.uint64(ENDINGS - 1)
+    return starts, (mixed(ids) & ~low | mixed(ending * MULTIPLIER) & low).view(np.int64)
+
+
+def word_ids(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all words of ``texts``, ``END`` after each text, and every one's place in its text."""
+    plain = b" ".join(t or b"" for t in texts).translate(PLAIN)
+    found, start = [], 0
+    while start < len(plain):
+        end = plain.find(b" ", start + PLAIN_BYTES)
+        end = len(plain) if end < 0 else end
+        starts, ids = _hashed(plain[start:end])
+        found.append((starts + start, ids))
+        start = end
+    starts, ids = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
+    ends = np.searchsorted(starts, np.cumsum([len(t or b"") + 1 for t in texts], dtype=np.int64))
+    sizes = np.diff(ends, prepend=0) + 1
+    return np.insert(ids, ends, END), np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
 @dataclass
@@ -89,8 +112,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     """``id, count`` of every word, and of text ends, over all of ``docs`` (``text``)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [WORDS.of(t.as_py()) for t in batch["text"].cast(pa.binary())]
-            ids, counts = np.unique(np.concatenate(texts), return_counts=True) if texts else (np.zeros(0, np.int64),) * 2
+            ids, counts = np.unique(word_ids(batch["text"].cast(pa.binary()).to_pylist())[0], return_counts=True)
             yield pa.record_batch([pa.array(ids), pa.array(counts)], names=["id", "count"])
 
     return docs.select(F.col("text").cast("string")).mapInArrow(count, "id long, count long").groupBy("id").agg(F.sum("count").alias("count"))
@@ -137,13 +159,20 @@ class Weights:
         return for_class, np.stack([of, SIDE + hashed[0], SIDE + PAIRS + hashed[1]])
 
     @staticmethod
-    def log_softmax(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    def choices(table: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Summed weights of all choices of each symbol, their exponentials, and the sum of those."""
         x = table.take(rows[0], axis=0)
         for r in rows[1:]:
             x += table.take(r, axis=0)
-        x -= x.max(axis=1, keepdims=True)
-        x -= np.log(np.exp(x) @ np.ones(SIDE, np.float32))[:, None]
-        return x
+        ones = np.ones(SIDE, np.float32)
+        with np.errstate(over="ignore"):
+            e = np.exp(x)
+            total = e @ ones
+        if len(x) and not (total.min() > 1e-30 and total.max() < 1e30):
+            x -= x.max(axis=1, keepdims=True)
+            e = np.exp(x)
+            total = e @ ones
+        return x, e, total
 
     def log10(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Log probability of each symbol after those before it."""
@@ -152,8 +181,9 @@ class Weights:
         for i in range(0, len(symbols), CHUNK):
             s, part = symbols[i:i + CHUNK], slice(i, i + CHUNK)
             at = np.arange(len(s))
-            out[part] = self.log_softmax(self.classes, for_class[:, part])[at, s // SIDE]
-            out[part] += self.log_softmax(self.members, for_member[:, part])[at, s % SIDE]
+            of, _, classes = self.choices(self.classes, for_class[:, part])
+            member, _, members = self.choices(self.members, for_member[:, part])
+            out[part] = of[at, s // SIDE] + member[at, s % SIDE] - np.log(classes) - np.log(members)
         return out / np.log(10)
 
     @classmethod
@@ -181,26 +211,43 @@ class Weights:
             s = symbols[i:i + batch]
             for table, square, rows, truth in zip((self.classes, self.members), squares, features, (s // SIDE, s % SIDE)):
                 rows = rows[:, i:i + batch]
-                error = self.log_softmax(table, rows)
-                np.exp(error, out=error)
+                _, error, total = self.choices(table, rows)
+                error /= total[:, None]
                 error[np.arange(len(s)), truth] -= 1
+                if table is self.classes:  # its first feature is always the same row
+                    self._step(table, square, rows[0, :1], error.sum(axis=0, keepdims=True), rate)
+                    rows = rows[1:]
                 flat = rows.ravel()
                 order = np.argsort(flat.astype(np.uint16), kind="stable")
-                ranked = flat[order]
-                first = np.flatnonzero(np.diff(ranked, prepend=-1))
-                touched = ranked[first]
-                # Complex numbers add two neighbours at a time.
-                gradient = np.add.reduceat(error.view(np.complex64).take(order % len(s), axis=0), first, axis=0).view(np.float32)
-                square[touched] += np.einsum("ij,ij->i", gradient, gradient) / SIDE
-                gradient *= (rate / np.sqrt(square[touched]))[:, None]
-                table[touched] -= gradient
+                self._step(table, square, *_summed_rows(flat[order], order % len(s), error), rate)
 
+    @staticmethod
+    def _step(table: np.ndarray, square: np.ndarray, rows: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+        square[rows] += np.einsum("ij,ij->i", gradient, gradient) / SIDE
+        gradient *= (rate / np.sqrt(square[rows]))[:, None]
+        table[rows] -= gradient
 
-def _flat(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts in one array, and each one's place in its text."""
-    ids = np.concatenate(texts) if texts else np.zeros(0, np.int64)
-    sizes = np.array([len(t) for t in texts], np.int64)
-    return ids, np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+def _summed_rows(keys: np.ndarray, rows: np.ndarray, values: np.ndarray, layers: int = 32) -> tuple[np.ndarray, np.ndarray]:
+    """The different ones of sorted ``keys``, and for each the sum of the ``values`` that its ``rows`` name.
+
+    Keys are ranked by their number of rows. Those with many are summed one by one; of the others all first rows are
+    added at once, then all second rows, and so on.
+    """
+    first = np.flatnonzero(np.diff(keys, prepend=-1))
+    size = np.diff(first, append=len(keys))
+    ranked = np.argsort(-size, kind="stable")
+    first, size = first[ranked], size[ranked]
+    total = values.take(rows[first], axis=0)
+    many = np.searchsorted(-size, -layers)
+    for k in range(many):
+        total[k] = np.ones(size[k], np.float32) @ values.take(rows[first[k]:first[k] + size[k]], axis=0)
+    for j in range(1, layers):
+        upto = np.searchsorted(-size, -j)
+        if upto <= many:
+            break
+        total[many:upto] += values.take(rows[first[many:upto] + j], axis=0)
+    return keys[first], total
 
 
 def _symbols(docs: DataFrame, words: Vocabulary) -> DataFrame:
@@ -212,7 +259,7 @@ def _symbols(docs: DataFrame, words: Vocabulary) -> DataFrame:
         for batch in batches:
             rows = []
             for k in range(0, len(batch), PACK):
-                ids, places = _flat([WORDS.of(t.as_py()) for t in batch["text"].slice(k, PACK).cast(pa.binary())])
+                ids, places = word_ids(batch["text"].slice(k, PACK).cast(pa.binary()).to_pylist())
                 rows.append((sent.value.look_up(ids)[1] | np.where(places == 0, FIRST, 0)).astype(np.uint16).tobytes())
             yield pa.record_batch([pa.array(range(pack, pack + len(rows)), pa.int64()), pa.array(rows, pa.binary())], names=["pack", "symbols"])
             pack += len(rows)
@@ -232,20 +279,31 @@ def _pieces(table: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([pa.array(range(len(parts)), pa.int64()), pa.array(parts, pa.binary())], names=["piece", "cells"])
 
 
-def _summed(pieces: DataFrame) -> tuple[np.ndarray, int]:
-    """The sum of all tasks' tables, added up piece by piece on executors, and how many there were."""
+def _summed(pieces: DataFrame, tasks: int) -> tuple[np.ndarray, int]:
+    """The sum of the tables of up to ``tasks`` tasks, and how many there were.
+
+    Executors add them up piece by piece, a few tasks' at a time, until one table is left.
+    """
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         total = np.zeros(len(rows["cells"].iloc[0]) // 4)
         for cells in rows["cells"]:
             total += np.frombuffer(cells, np.float32)
-        return pd.DataFrame({"piece": rows["piece"].iloc[:1], "cells": [total.astype(np.float32).tobytes()], "tables": [len(rows)]})
-
-    found = sorted(pieces.groupBy("piece").applyInPandas(add, "piece long, cells binary, tables long").collect())
+        return pd.DataFrame({"piece": rows["piece"].iloc[:1], "task": rows["task"].iloc[:1], "cells": [total.astype(np.float32).tobytes()],
+                             "tables": [rows["tables"].sum()]})
+
+    pieces = pieces.withColumn("task", F.spark_partition_id().cast("long")).withColumn("tables", F.lit(1).cast("long"))
+    while True:
+        pieces = pieces.withColumn("task", F.floor(F.col("task") / TOGETHER)).groupBy("piece", "task").applyInPandas(
+            add, "piece long, task long, cells binary, tables long")
+        tasks = -(-tasks // TOGETHER)
+        if tasks <= 1:
+            break
+    found = sorted(pieces.collect())
     return np.frombuffer(b"".join(r.cells for r in found), np.float32), found[0].tables if found else 0
 
 
-def feature_counts(coded: DataFrame) -> np.ndarray:
-    """How often each row of both weight tables meets each choice, then how often each hashed row of the second meets each class."""
+def feature_counts(coded: DataFrame, tasks: int) -> np.ndarray:
+    """Counted in ``tasks`` tasks at most: how often each row of both weight tables meets each choice, then how often each hashed row of the second meets each class."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         w = Weights()
         sizes = w.classes.size, w.members.size, w.members.size - SIDE * SIDE
@@ -259,14 +317,14 @@ def feature_counts(coded: DataFrame) -> np.ndarray:
                     np.add.at(total, (rows * SIDE + choice).ravel(), 1)
         yield _pieces(np.concatenate(totals))
 
-    return _summed(coded.mapInArrow(count, "piece long, cells binary"))[0]
+    return _summed(coded.coalesce(tasks).mapInArrow(count, "piece long, cells binary"), tasks)[0]
 
 
 def train(docs: DataFrame, words: Vocabulary, *, rounds: int = 2, rate: float = 0.03) -> Weights:
     """Weights from all ``docs`` (``text``): each text is counted, and learned from in one of the rounds."""
     coded = saved(_symbols(docs, words))
     shards = -(-words.tokens // SHARD)
-    counts = feature_counts(coded.coalesce(max(1, shards)))
+    counts = feature_counts(coded, max(1, shards))
     weights = Weights.started(counts) if counts.any() else Weights()
     for k in range(rounds):
         sent = coded.sparkSession.sparkContext.broadcast((weights.classes, weights.members))
@@ -278,8 +336,9 @@ def train(docs: DataFrame, words: Vocabulary, *, rounds: int = 2, rate: float =
                 own.learn(*_read(packs), rate / (1 + k))
                 yield _pieces(np.concatenate([own.classes.ravel(), own.members.ravel()]))
 
-        dealt = coded.where(F.col("pack") % rounds == k).repartition(max(1, -(-shards // rounds)))
-        total, tables = _summed(dealt.mapInArrow(improve, "piece long, cells binary"))
+        tasks = max(1, -(-shards // rounds))
+        dealt = coded.where(F.col("pack") % rounds == k).repartition(tasks)
+        total, tables = _summed(dealt.mapInArrow(improve, "piece long, cells binary"), tasks)
         if tables:
             classes, members = np.split((total / tables).reshape(-1, SIDE), [len(weights.classes)])
             weights = Weights(classes.astype(np.float32), members.astype(np.float32))
@@ -291,13 +350,13 @@ def score(docs: DataFrame, counts: DataFrame, words: Vocabulary, weights: Weight
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` of each text (``doc_id, text``).
 
     ``score`` is the model's log10 probability of the text and its end, ``base_score`` that of smoothed
-    word counts. A null text is empty: its end is its only token. Rows equal in id and text give one row.
+    word counts. A null text is empty: its end is its only token. Each row is scored, repeated ones and those without an id too.
     """
     log_counts = np.log10(words.counts + 0.5)
     own = words.symbols >= 0
     log_endings = np.log10(words.endings)
     sent = docs.sparkSession.sparkContext.broadcast((words, weights, log_counts, own, log_endings))
-    schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("n_tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64()),
+    schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64()),
                         ("model", pa.float64()), ("rare", pa.list_(pa.int64()))])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -306,7 +365,7 @@ def score(docs: DataFrame, counts: DataFrame, words: Vocabulary, weights: Weight
             for k in range(0, len(whole), 500):
                 batch = whole.slice(k, 500)
                 texts = [t.as_py() or b"" for t in batch["text"].cast(pa.binary())]
-                ids, places = _flat([WORDS.of(t) for t in texts])
+                ids, places = word_ids(texts)
                 at, symbols = words.look_up(ids)
                 frequent = at >= 0
                 base = np.where(frequent, log_counts[at] if len(log_counts) else 0.0, 0.0)
@@ -316,21 +375,18 @@ def score(docs: DataFrame, counts: DataFrame, words: Vocabulary, weights: Weight
                 starts = np.flatnonzero(places == 0)
                 sums = [np.add.reduceat(x, starts) for x in (np.ones(len(ids), np.int64), frequent.astype(np.int64), base, model)]
                 rare = [part[~f] for part, f in zip(np.split(ids, starts[1:]), np.split(frequent, starts[1:]))]
-                hashes = [xxhash.xxh3_64_intdigest(t) - (1 << 63) for t in texts]
-                yield pa.record_batch([batch["doc_id"], pa.array(hashes, pa.int64()), *map(pa.array, sums), pa.array(rare, pa.list_(pa.int64()))], schema=schema)
+                yield pa.record_batch([batch["row"], batch["doc_id"], *map(pa.array, sums), pa.array(rare, pa.list_(pa.int64()))], schema=schema)
 
-    key = ["doc_id", "text_hash"]
-    measured = saved(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        measure, "doc_id long, text_hash long, n_tokens long, known long, base double, model double, rare array<long>").dropDuplicates(key))
-    rare = measured.select(*key, F.explode("rare").alias("id")).groupBy(*key, "id").agg(F.count(F.lit(1)).alias("times"))
+    measured = saved(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        measure, "row long, doc_id long, n_tokens long, known long, base double, model double, rare array<long>"))
+    rare = measured.select("row", F.explode("rare").alias("id")).groupBy("row", "id").agg(F.count(F.lit(1)).alias("times"))
     # What is missing for rare words is the same in both scores: the logarithm of their count.
-    found = rare.join(counts, "id", "left").groupBy(*key).agg(
+    found = rare.join(counts, "id", "left").groupBy("row").agg(
         F.sum(F.when(F.col("count") > 0, F.col("times")).otherwise(0)).alias("more_known"),
         F.sum(F.col("times") * F.log10(F.coalesce("count", F.lit(0)) + 0.5)).alias("more"))
-    found = found.select(F.col("doc_id").alias("of"), F.col("text_hash").alias("of_hash"), "more_known", "more")
     total = float(np.log10(words.tokens + 0.5 * (words.distinct + 1)))
     more = F.coalesce("more", F.lit(0.0))
-    return measured.join(found, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("of_hash")), "left").select(
+    return measured.join(found, "row", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(words.tokens).cast("long").alias("train_tokens"), (F.col("base") + more - F.col("n_tokens") * total).alias("base_score"),
         (F.col("model") + more).alias("score"))

@@ -56,7 +56,7 @@ def test_word_pairs_of_few_texts_reach_the_score(spark):
 
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, 0), (1, None, 0), (None, "a b", 0), (2, "x " * 70_000, 0)], "doc_id long, text string, score int")
-    got = {r.doc_id: r.n_tokens for r in maxent.learn_and_score(docs, docs).collect()}
-    assert got == {1: 1, None: 3, 2: 70_001}
+    got = sorted(((r.doc_id, r.n_tokens) for r in maxent.learn_and_score(docs, docs).collect()), key=str)
+    assert got == [(1, 1), (1, 1), (2, 70_001), (None, 3)]
     assert maxent.learn_and_score(docs.limit(0), docs.limit(0)).count() == 0
-    assert maxent.learn_and_score(docs, docs.limit(0)).where("n_known = 0 and score < 0").count() == 3
+    assert maxent.learn_and_score(docs, docs.limit(0)).where("n_known = 0 and score < 0").count() == 4
