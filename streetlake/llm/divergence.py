@@ -1,7 +1,6 @@
 """How the wording of each source differs from its language, and from the language's other sources.
 
-Tasks count terms and write them once, each with a 64-bit digest. All counting across tasks then reads and
-shuffles digests only. Terms themselves are read back for the vocabulary that is kept: the least and the greatest
+Tasks count terms and write them once. All counting across tasks then shuffles 64-bit digests of the terms only. Terms themselves are read back for the vocabulary that is kept: the least and the greatest
 text of a digest tell whether different terms share it, in which case they are counted apart by their text. Texts
 are joined to results only for the few terms that are reported.
 """
@@ -12,7 +11,6 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,19 +24,15 @@ SMOOTHING = 5
 SCALE = 1_000_000_000
 
 
-def count_terms(docs: DataFrame, digest_bits: int = 64) -> DataFrame:
-    """``lang, source, digest, term, count, docs``: occurrences and documents by task, so several rows a term."""
-    schema = pa.schema([("lang", pa.string()), ("source", pa.string()), ("digest", pa.int64()), ("term", pa.binary()),
-                        ("count", pa.int64()), ("docs", pa.int64())])
-    low_bits = (1 << digest_bits) - 1
+def count_terms(docs: DataFrame) -> DataFrame:
+    """``lang, source, term, count, docs``: occurrences and documents by task, so several rows a term."""
+    schema = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.binary()), ("count", pa.int64()), ("docs", pa.int64())])
 
     def rows(groups: dict) -> Iterator[pa.RecordBatch]:
         for (lang, source), (counts, docs) in groups.items():
             # Both counters met their terms in the same order.
-            digests = [(xxhash.xxh3_64_intdigest(t) & low_bits) - (1 << 63) for t in counts]
-            yield pa.record_batch([pa.repeat(lang, len(counts)), pa.repeat(source, len(counts)), pa.array(digests, pa.int64()),
-                                   pa.array(list(counts), pa.binary()), pa.array(counts.values(), pa.int64()),
-                                   pa.array(docs.values(), pa.int64())], schema=schema)
+            yield pa.record_batch([pa.repeat(lang, len(counts)), pa.repeat(source, len(counts)), pa.array(list(counts), pa.binary()),
+                                   pa.array(counts.values(), pa.int64()), pa.array(docs.values(), pa.int64())], schema=schema)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups, held = defaultdict(lambda: (Counter(), Counter())), 0
@@ -55,7 +49,7 @@ def count_terms(docs: DataFrame, digest_bits: int = 64) -> DataFrame:
                     held = 0
         yield from rows(groups)
 
-    return docs.mapInArrow(count, "lang string, source string, digest long, term binary, count long, docs long")
+    return docs.mapInArrow(count, "lang string, source string, term binary, count long, docs long")
 
 
 def _share(count: str, total: str, terms: str) -> Column:
@@ -92,7 +86,7 @@ def _source_distances(sources: DataFrame, shares: DataFrame) -> DataFrame:
     absent = a.join(b.drop("terms"), "lang").where("a < b").select("lang", "a", "b", F.expr("terms * abs(a_absent - b_absent)").alias("value"))
 
     levels = shares.groupBy("lang", F.col("source").alias("a"), F.col("absent").alias("a_absent"), "share").agg(F.count(F.lit(1)).alias("n"))
-    one = levels.join(b, "lang").where("a != b").select(
+    one = levels.join(sized(b), "lang").where("a != b").select(
         "lang", F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
         F.expr("n * (abs(share - b_absent) - abs(a_absent - b_absent))").alias("value"))
 
@@ -116,7 +110,9 @@ def audit(docs: DataFrame, *, least_docs: int = 30, top: int = 50, digest_bits:
     Repeated rows count each; an empty table gives no rows; other columns are ignored. ``digest_bits`` shortens digests.
     """
     docs = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counts, texts = _vocabulary(written(docs.sparkSession, count_terms(docs, digest_bits), "term-counts"), least_docs)
+    found = written(docs.sparkSession, count_terms(docs), "term-counts")
+    found = found.withColumn("digest", F.shiftright(F.xxhash64("term"), 64 - digest_bits))
+    counts, texts = _vocabulary(found, least_docs)
 
     langs = (counts.groupBy("lang", "digest", "apart").agg(F.sum("count").alias("count")).groupBy("lang")
              .agg(F.sum("count").alias("lang_total"), F.count(F.lit(1)).alias("terms")))
