@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from streetlake.streaming.lake import Lake, await_all, land
+from streetlake.streaming.lake import Lake, land
 
 END_OF_INPUT = dt.datetime(9000, 1, 1)
 # Join keys of marker rows must not be NULL: Spark infers "key IS NOT NULL" from an
@@ -59,7 +59,11 @@ class InputEnd:
 
 
 def land_to_end(spark: SparkSession, df: DataFrame, end: InputEnd, lake: Lake, name: str) -> None:
-    """Land all available input of ``df``, then declare its end and land what that releases."""
-    await_all(spark, [land(df, lake, name, trigger=None)])
-    end.declare()
-    await_all(spark, [land(df, lake, name, trigger=None)])
+    """Land all available input of ``df``, then declare its end and land what that releases, in one run."""
+    query = land(df, lake, name, trigger="0 seconds")
+    try:
+        query.processAllAvailable()
+        end.declare()
+        query.processAllAvailable()
+    finally:
+        query.stop()
