@@ -22,6 +22,9 @@ from streetlake.session import written
 from streetlake.plans.sqltext import sql_text
 from streetlake.sources.decode import decode, event_struct
 from streetlake.sources.feeds import Feed
+from streetlake.streaming.catalog import register_dataset
+from streetlake.streaming.lake import Lake
+from streetlake.streaming.landing import new_lake
 
 TWO_MINUTES_US = 2 * 60_000_000
 
@@ -82,20 +85,29 @@ def classify_records(recs: DataFrame) -> DataFrame:
                            .when(~is_json_object(text), "not_json"))
 
 
-def quarantine(recs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split records into (quarantined, passed); passed records are unchanged."""
-    c = classify_records(recs)
-    bad = c.where(F.col("reason").isNotNull()).select(
+def quarantine(spark: SparkSession, recs: DataFrame, lake: Lake) -> tuple[DataFrame, DataFrame]:
+    """Part records into the tables ``quarantined_records`` and ``passed_records`` of the lake's database.
+
+    Passed records are stored unchanged. Quarantined ones are stored as text with their ``reason``. Every record is
+    read and judged once: all are written by their verdict first, and only the bad ones are read again. Returns both tables.
+    """
+    judged, bad = lake.data("judged_records"), lake.data("quarantined_records")
+    verdict = F.when(F.col("reason").isNull(), "passed").otherwise("quarantined")
+    classify_records(recs).withColumn("verdict", verdict).write.partitionBy("verdict").parquet(judged)
+    columns = [*recs.schema.fields, T.StructField("reason", T.StringType()), T.StructField("verdict", T.StringType())]
+    spark.read.schema(T.StructType(columns)).parquet(judged).where("verdict = 'quarantined'").select(
         "topic", "partition", "offset", utf8_text(F.col("key")).alias("key"), "reason",
-        utf8_text(F.col("value")).alias("raw"), F.col("timestamp").alias("record_time"))
-    good = c.where(F.col("reason").isNull()).drop("reason")
-    return bad, good
+        utf8_text(F.col("value")).alias("raw"), F.col("timestamp").alias("record_time")).write.parquet(bad)
+    quarantined = register_dataset(spark, lake, "quarantined_records")
+    passed = lake.table("passed_records")
+    spark.catalog.createTable(passed, path=f"{judged}/verdict=passed", source="parquet", schema=recs.schema)
+    return spark.table(quarantined), spark.table(passed)
 
 
 def quarantine_malformed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records whose value cannot be decoded at all, written as text to a quarantine table for inspection."""
-    bad, _ = quarantine(all_records(spark, tables_dir))
-    return written(spark, bad, "quarantine")
+    """Records whose value cannot be decoded at all, from the quarantine table; all others pass on unchanged."""
+    bad, _ = quarantine(spark, all_records(spark, tables_dir), new_lake(spark, "quarantine"))
+    return bad
 
 
 def _raw_schema(feed: Feed) -> T.StructType:

@@ -8,6 +8,7 @@ import pytest
 import model
 from conftest import tables
 from streetlake.plans import quality as Q
+from streetlake.streaming.landing import new_lake
 
 FOLDERS = ["odd", "sf0.01"]
 TWO_MIN = dt.timedelta(minutes=2)
@@ -58,6 +59,15 @@ def test_quarantine_and_fields(spark, folder):
             want.append(dict(topic=r["topic"], partition=r["partition"], offset=r["offset"], key=_text(r["key"]),
                              reason=reason, raw=_text(r["value"]), record_time=r["timestamp"]))
     model.assert_frame(Q.quarantine_malformed_records(spark, tables(folder)), want)
+    sent = Q.all_records(spark, tables(folder))
+    bad, passed = Q.quarantine(spark, sent, new_lake(spark, "quarantine"))
+    assert passed.schema.names == sent.schema.names and passed.count() == len(recs) - len(want)
+    rest = sent.exceptAll(passed)
+    assert rest.count() == len(want) and passed.exceptAll(sent).isEmpty()
+    assert rest.select("topic", "partition", "offset").exceptAll(bad.select("topic", "partition", "offset")).isEmpty()
+
+    none = Q.quarantine(spark, sent.limit(0), new_lake(spark, "quarantine"))
+    assert [t.count() for t in none] == [0, 0]
 
     viol, drift = [], {}
     for r in recs:
