@@ -61,16 +61,19 @@ def gap_sessions(readings: DataFrame, keys: Sequence[str], ts: str, gap_us: int,
     number the sessions, and sessions are assembled from bucket sums. A gap of
     exactly ``gap_us`` continues the session.
 
-    ``aggregates`` maps an output name to ``("avg", column)``; returns ``keys``,
-    ``session_start``, ``session_end``, ``readings`` and those averages.
+    ``aggregates`` maps an output name to ``(kind, column)``, where the kind is ``avg``, ``min`` or ``max``; returns
+    ``keys``, ``session_start``, ``session_end``, ``readings`` and those aggregates.
     """
     keys = list(keys)
     b = readings.withColumn("_b", _bucket(F.col(ts), gap_us))
     sums = []
     for name, (kind, col) in aggregates.items():
-        if kind != "avg":
+        if kind == "avg":
+            sums += [F.sum(col).alias(f"_s_{name}"), F.count(col).alias(f"_c_{name}")]
+        elif kind in ("min", "max"):
+            sums.append(getattr(F, kind)(col).alias(f"_s_{name}"))
+        else:
             raise ValueError(f"unsupported session aggregate {kind!r}")
-        sums += [F.sum(col).alias(f"_s_{name}"), F.count(col).alias(f"_c_{name}")]
     per_bucket = b.groupBy(*keys, "_b").agg(
         F.min(ts).alias("_lo"), F.max(ts).alias("_hi"), F.count(F.lit(1)).alias("_n"), *sums)
     w = Window.partitionBy(*keys).orderBy("_b")
@@ -82,8 +85,9 @@ def gap_sessions(readings: DataFrame, keys: Sequence[str], ts: str, gap_us: int,
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     outs = [F.min("_lo").alias("session_start"), F.max("_hi").alias("session_end"),
             F.sum("_n").alias("readings")]
-    for name in aggregates:
-        outs.append((F.sum(f"_s_{name}") / F.sum(f"_c_{name}")).alias(name))
+    for name, (kind, _) in aggregates.items():
+        total = F.sum(f"_s_{name}") / F.sum(f"_c_{name}") if kind == "avg" else getattr(F, kind)(f"_s_{name}")
+        outs.append(total.alias(name))
     return numbered.groupBy(*keys, "_sid").agg(*outs).drop("_sid")
 
 

@@ -39,9 +39,14 @@ def define_table(spark: SparkSession, table: str, path: str, partitioned: bool =
     spark.catalog.refreshTable(table)
 
 
+def register_database(spark: SparkSession, lake: Lake) -> None:
+    """Make the lake's database unless it exists."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {lake.database} LOCATION '{lake.root.rstrip('/')}/database'")
+
+
 def register_dataset(spark: SparkSession, lake: Lake, name: str, partitioned: bool = False) -> str:
     """The catalog table of one dataset, named as the dataset, in the lake's database (made if need be)."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {lake.database} LOCATION '{lake.root.rstrip('/')}/database'")
+    register_database(spark, lake)
     define_table(spark, lake.table(name), lake.data(name), partitioned)
     return lake.table(name)
 
