@@ -123,7 +123,7 @@ def compare_with_next(docs: DataFrame, edit: Callable[[str, str], str], *, rows_
     own, ahead = F.struct("range", F.lit(False).alias("ahead")), F.struct(F.col("previous").alias("range"), F.lit(True).alias("ahead"))
     rows = docs.join(F.broadcast(ranges), F.col("doc_id").eqNullSafe(F.col("top")), "left").select(
         "doc_id", "text", F.inline(F.when(F.col("previous").isNull(), F.array(own)).otherwise(F.array(own, ahead))))
-    rows = rows.repartition(max(1, len(first)), "range").sortWithinPartitions("range", "ahead", F.desc_nulls_last("doc_id"), "text")
+    rows = rows.repartitionById(max(1, len(cuts) + 1), "range").sortWithinPartitions("range", "ahead", F.desc_nulls_last("doc_id"), "text")
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         waiting = None  # the last document, until its next one is seen
