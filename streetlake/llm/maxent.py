@@ -49,26 +49,31 @@ TOGETHER = 64  # tasks whose tables one task sums
 # A-Z lower-cased, and all white space between words as spaces.
 PLAIN = bytes(32 if b in b" \t\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 LETTERS = 64
-LETTER_WEIGHTS = mixed(np.arange(1, LETTERS + 1, dtype=np.uint64) * MULTIPLIER) | np.uint64(1)
+# What each letter adds to a word's hash, by place in the word.
+LETTER_VALUES = np.arange(1, 257, dtype=np.uint64) * (mixed(np.arange(1, LETTERS + 1, dtype=np.uint64) * MULTIPLIER) | np.uint64(1))[:, None]
 
 
 def _hashed(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Start and 64-bit id of every word of a ``PLAIN`` text; an id's lowest bits tell the word's ending."""
     data = np.frombuffer(text, np.uint8)
-    inside = data != 32
-    begins = inside.copy()
-    begins[1:] &= ~inside[:-1]
-    starts = np.flatnonzero(begins)
+    inside = np.zeros(len(data) + 2, bool)
+    np.not_equal(data, 32, out=inside[1:-1])
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = edges[::2], edges[1::2]
     if not len(starts):
         return starts, starts
-    at = np.arange(len(data))
-    place = np.minimum(at - np.maximum.accumulate(np.where(begins, at, 0)), LETTERS - 1)
-    ids = np.add.reduceat((data + np.uint64(1)) * LETTER_WEIGHTS[place] * inside, starts)
-    sizes = np.add.reduceat(inside.astype(np.int64), starts)
+    sizes = ends - starts
+    # Longest words first, so that those with a letter at a given place are the first ones.
+    letters = np.minimum(sizes, LETTERS + 1)
+    ranked = np.argsort(-letters.astype(np.int8), kind="stable")
+    at, sums = starts[ranked], np.zeros(len(starts), np.uint64)
+    for place, n in enumerate((len(letters) - np.cumsum(np.bincount(letters)))[:LETTERS]):
+        sums[:n] += LETTER_VALUES[place].take(data.take(at[:n] + place))
+    ids = np.empty_like(sums)
+    ids[ranked] = sums
     for k in np.flatnonzero(sizes > LETTERS):
-        ids[k] = xxhash.xxh3_64_intdigest(text[starts[k]:starts[k] + sizes[k]])
-    last = starts + sizes - 1
-    ending = sum((data[np.maximum(last - k, 0)].astype(np.uint64) + np.uint64(1)) * (sizes > k) << np.uint64(9 * k) for k in range(3))
+        ids[k] = xxhash.xxh3_64_intdigest(text[starts[k]:ends[k]])
+    ending = sum((data[np.maximum(ends - 1 - k, 0)].astype(np.uint64) + np.uint64(1)) * (sizes > k) << np.uint64(9 * k) for k in range(3))
     low = np.uint64(ENDINGS - 1)
     return starts, (mixed(ids) & ~low | mixed(ending * MULTIPLIER) & low).view(np.int64)
 
@@ -99,9 +104,22 @@ class Vocabulary:
     tokens: int
     distinct: int
 
+    def __post_init__(self):
+        # Ids are spread evenly, so their leading bits tell almost where they are.
+        self.shift = 64 - max(1, len(self.ids).bit_length())
+        self.first = np.searchsorted(self.ids >> self.shift, np.arange(-1 << 63 - self.shift, 1 << 63 - self.shift))
+
+    def _places(self, ids: np.ndarray) -> np.ndarray:
+        """``np.searchsorted(self.ids, ids)``"""
+        at = self.first.take((ids >> self.shift) + (1 << 63 - self.shift))
+        behind = np.arange(len(ids))
+        while len(behind := behind[at[behind] < len(self.ids)]) and len(behind := behind[self.ids[at[behind]] < ids[behind]]):
+            at[behind] += 1
+        return at
+
     def look_up(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Position in ``ids`` or -1, and symbol."""
-        at = np.searchsorted(self.ids, ids)
+        at = self._places(ids)
         at[at == len(self.ids)] = 0
         at = np.where(self.ids[at] == ids, at, -1) if len(self.ids) else np.full(len(ids), -1)
         symbols = self.symbols[at] if len(self.ids) else at
@@ -159,31 +177,53 @@ class Weights:
         return for_class, np.stack([of, SIDE + hashed[0], SIDE + PAIRS + hashed[1]])
 
     @staticmethod
-    def choices(table: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Summed weights of all choices of each symbol, their exponentials, and the sum of those."""
+    def _sums(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Summed weights of all choices of each symbol."""
         x = table.take(rows[0], axis=0)
         for r in rows[1:]:
             x += table.take(r, axis=0)
+        return x
+
+    @classmethod
+    def choices(cls, table: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Exponentials of the summed weights of each symbol's choices, up to a factor, and the sum of those."""
         ones = np.ones(SIDE, np.float32)
+        e = cls._sums(table, rows)
         with np.errstate(over="ignore"):
-            e = np.exp(x)
-            total = e @ ones
-        if len(x) and not (total.min() > 1e-30 and total.max() < 1e30):
-            x -= x.max(axis=1, keepdims=True)
-            e = np.exp(x)
-            total = e @ ones
-        return x, e, total
+            total = np.exp(e, out=e) @ ones
+        if len(e) and not (total.min() > 1e-30 and total.max() < 1e30):
+            e = cls._sums(table, rows)
+            e -= e.max(axis=1, keepdims=True)
+            total = np.exp(e, out=e) @ ones
+        return e, total
+
+    @classmethod
+    def _log_totals(cls, table: np.ndarray, powers: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Logarithm of the summed exponentials of each symbol's choices; ``powers`` are those of ``table``."""
+        product = powers.take(rows[0], axis=0)
+        with np.errstate(over="ignore", under="ignore", invalid="ignore"):
+            for r in rows[1:-1]:
+                product *= powers.take(r, axis=0)
+            total = np.einsum("ij,ij->i", product, powers.take(rows[-1], axis=0))
+        if total.min() > 1e-5 and total.max() < 1e30:
+            return np.log(total)
+        x = cls._sums(table, rows)
+        most = x.max(axis=1)
+        return most + np.log(np.exp(x - most[:, None]).sum(axis=1))
 
     def log10(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Log probability of each symbol after those before it."""
-        out = np.empty(len(symbols))
-        for_class, for_member = self.features(symbols, places)
-        for i in range(0, len(symbols), CHUNK):
-            s, part = symbols[i:i + CHUNK], slice(i, i + CHUNK)
-            at = np.arange(len(s))
-            of, _, classes = self.choices(self.classes, for_class[:, part])
-            member, _, members = self.choices(self.members, for_member[:, part])
-            out[part] = of[at, s // SIDE] + member[at, s % SIDE] - np.log(classes) - np.log(members)
+        out = np.zeros(len(symbols))
+        for table, rows, truth in zip((self.classes, self.members), self.features(symbols, places), (symbols // SIDE, symbols % SIDE)):
+            if table is self.classes:  # its first feature is always the same row, so the second can hold it
+                table = table.copy()
+                table[1:START + 2] += table[0]
+                rows = rows[1:]
+            # Products of larger powers could lose choices that count.
+            powers = np.exp(table) if table.max() < 20 else np.full_like(table, np.nan)
+            for i in range(0, len(symbols), CHUNK):
+                part = slice(i, i + CHUNK)
+                out[part] += table.ravel().take(rows[:, part] * SIDE + truth[part]).sum(axis=0) - self._log_totals(table, powers, rows[:, part])
         return out / np.log(10)
 
     @classmethod
@@ -211,7 +251,7 @@ class Weights:
             s = symbols[i:i + batch]
             for table, square, rows, truth in zip((self.classes, self.members), squares, features, (s // SIDE, s % SIDE)):
                 rows = rows[:, i:i + batch]
-                _, error, total = self.choices(table, rows)
+                error, total = self.choices(table, rows)
                 error /= total[:, None]
                 error[np.arange(len(s)), truth] -= 1
                 if table is self.classes:  # its first feature is always the same row
@@ -225,7 +265,7 @@ class Weights:
     def _step(table: np.ndarray, square: np.ndarray, rows: np.ndarray, gradient: np.ndarray, rate: float) -> None:
         square[rows] += np.einsum("ij,ij->i", gradient, gradient) / SIDE
         gradient *= (rate / np.sqrt(square[rows]))[:, None]
-        table[rows] -= gradient
+        table[rows] = np.subtract(table.take(rows, axis=0), gradient, out=gradient)
 
 
 def _summed_rows(keys: np.ndarray, rows: np.ndarray, values: np.ndarray, layers: int = 32) -> tuple[np.ndarray, np.ndarray]:

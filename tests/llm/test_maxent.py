@@ -45,6 +45,26 @@ def test_probabilities_add_up_to_one():
     assert (10 ** p[:, 2]).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_scores_hold_with_very_large_weights():
+    rnd = np.random.RandomState(2)
+    weights = maxent.Weights()
+    weights.classes += 40 * rnd.randn(*weights.classes.shape).astype(np.float32)
+    every = np.arange(maxent.START)
+    p = weights.log10(np.stack([np.full_like(every, 7), every], axis=1).ravel(), np.tile([0, 1], len(every))).reshape(-1, 2)
+    assert (10 ** p[:, 1]).sum() == pytest.approx(1, abs=1e-3)
+
+
+def test_words_are_found_at_their_place():
+    rnd = np.random.RandomState(3)
+    least, most = np.iinfo(np.int64).min, np.iinfo(np.int64).max
+    for n in (0, 1, 2, 1000):
+        ids = np.unique(np.array([*rnd.randint(least, most, n), *[least, most][:n], *range(min(n, 50))], np.int64))
+        words = maxent.Vocabulary(ids, np.ones(len(ids), np.int64), np.arange(len(ids)), np.ones(maxent.ENDINGS), n, n)
+        asked = np.r_[ids, rnd.randint(least, most, 1000), least, most, -1]
+        place = {w: k for k, w in enumerate(ids.tolist())}
+        assert words.look_up(asked)[0].tolist() == [place.get(w, -1) for w in asked.tolist()]
+
+
 def test_word_pairs_of_few_texts_reach_the_score(spark):
     # Made up for the test: each of 400 pairs is in 3 of 30,000 texts.
     texts = [f"u{i} v{i}" for i in range(400)] * 3 + [f"some other text {i % 100}" for i in range(28_800)]
