@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import model
 import recordgen
 from conftest import tables
+from streetlake.operators.joins import join_within
 from streetlake.plans import enrichment as E
 
 TWO_MIN = dt.timedelta(minutes=2)
@@ -92,6 +93,17 @@ def test_enrich_time_window(spark, folder):
     assert model.spark_bag(E.enrich_time_window(spark, tables(folder)), WINDOW) == model.bag(triples, WINDOW)
 
 
+def test_window_join_compares_microseconds(spark):
+    left = spark.createDataFrame([("car", 200_000_000)], "k string, us long").selectExpr("k", "timestamp_micros(us) AS timestamp")
+    times = [79_999_999, 80_000_000, 200_000_000, 200_000_001]
+    right = spark.createDataFrame([("car", t) for t in times], "rk string, us long").selectExpr(
+        "rk", "us", "timestamp_micros(us) AS r_timestamp")
+    pairs = join_within(left, right, lookback_us=120_000_000, keys=[("k", "rk")])
+    assert sorted(r.us for r in pairs.collect()) == [80_000_000, 200_000_000]
+    # Adding an interval to each pair's time costs more than comparing numbers.
+    assert "INTERVAL" not in pairs._jdf.queryExecution().optimizedPlan().toString()
+
+
 def _key(x):
     return tuple((0,) if v is None else (1, v) for v in x)
 
